@@ -76,3 +76,29 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     w2 = Window.partitionBy(*keys).orderBy(*order)
     return (stage1.withColumn(rank_col, F.row_number().over(w2).cast("int"))
             .filter(F.col(rank_col) <= k))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..N in ``order`` without a single-task window.
+
+    Rows are range-partitioned on the order and sorted inside partitions;
+    each row's number is the count of rows in earlier partitions (a list
+    with one entry per partition, so its size is bounded by the partition
+    count) plus its position inside its own partition.  Fully tied rows take
+    consecutive numbers in any order.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    pid = F.spark_partition_id()
+    counts = {r[0]: r[1] for r in laid.groupBy(pid.alias("p")).count().collect()}
+    offsets, total = {}, 0
+    for p in sorted(counts):
+        offsets[p] = total
+        total += counts[p]
+    if not offsets:
+        return laid.withColumn(name, F.lit(None).cast("bigint"))
+    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
+    return laid.withColumn(name, (F.element_at(offset_map, pid) + local + 1).cast("bigint"))

@@ -39,10 +39,11 @@ def _reject_reason(country: Column, year: Column, usd: Column, weight: Column,
             .when(~is_decimal(quantity), F.lit(REASON_BAD_QUANTITY)))
 
 
-def validate_records(records: DataFrame) -> DataFrame:
+def validate_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type the ten record fields and add ``reject_reason`` (NULL if valid).
 
     Typed columns hold the parsed value or NULL; text columns are unchanged.
+    Columns named in ``keep`` are carried through after the reason.
     """
     c = F.col
     return records.select(
@@ -58,12 +59,13 @@ def validate_records(records: DataFrame) -> DataFrame:
         c("category"),
         _reject_reason(c("country_or_area"), c("year"), c("trade_usd"),
                        c("weight_kg"), c("quantity")).alias("reject_reason"),
+        *keep,
     )
 
 
-def valid_records(records: DataFrame) -> DataFrame:
+def valid_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of ``records`` that pass every check."""
-    return validate_records(records).filter(F.col("reject_reason").isNull())
+    return validate_records(records, keep).filter(F.col("reject_reason").isNull())
 
 
 def check_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")

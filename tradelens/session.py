@@ -7,6 +7,7 @@ setting and never invents a machine-local folder itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,16 +40,20 @@ def build_session(master: str | None = None, app_name: str = "tradelens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and outputs of jobs.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    a job that needs durable scratch space fails loudly when neither is set.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without one gets a fresh folder of its own;
+    on a cluster a missing setting is an error, since a machine-local folder
+    would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables or "
-            "checkpoints need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables or "
+                "checkpoints need a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tradelens-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -10,6 +10,7 @@ so the kept rows are the same whatever a caller later selects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tradelens.sources.tables import RECORD_FIELDS
@@ -21,11 +22,15 @@ _PRUNING = "spark.sql.csv.parser.columnPruning.enabled"
 
 
 def read_trade_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read trade CSV files with a header into ten nullable text columns."""
+    """Read trade CSV files with a header into ten nullable text columns.
+
+    Lines with another field count than ten are dropped; empty fields,
+    quoted or not, become NULL.
+    """
     # Column pruning would let DROPMALFORMED keep short lines when only some
     # columns are read; the setting is read when a query is planned.
     spark.conf.set(_PRUNING, "false")
-    return (spark.read
+    raw = (spark.read
             .schema(TRADE_TEXT_SCHEMA)
             .option("header", "true")
             .option("mode", "DROPMALFORMED")
@@ -34,6 +39,7 @@ def read_trade_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("multiLine", "false")
             .option("enforceSchema", "true")
             .csv(path))
+    return raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in RECORD_FIELDS])
 
 
 def write_trade_csv(df: DataFrame, path: str) -> None:
