@@ -52,3 +52,12 @@ def directory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def directory_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DIRECTORY_PUTS)
+
+
+# Declared schemas, for streaming reads of table files as they arrive.
+TRADE_LINES_SCHEMA = "file_name string, line_no bigint, line string"
+TRADE_RECORDS_SCHEMA = (", ".join(f"{c} string" for c in RECORD_FIELDS)
+                        + ", source_file string, line_no bigint, received_at timestamp")
+STORE_INFO_TYPE = "struct<flow: string, country: string, weight: double>"
+STORE_PUTS_SCHEMA = f"row_key string, info {STORE_INFO_TYPE}, put_at timestamp"
+EXPORT_STORE_SCHEMA = f"row_key string, info {STORE_INFO_TYPE}, written_at timestamp"
