@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
-        return (1, round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}"))
+        return (1, float(f"{v:.10g}"))
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -36,12 +36,10 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return (1, tuple(_norm(x) for x in v))
     if isinstance(v, dict):
-        return (1, tuple(sorted((k, _norm(x)) for k, x in v.items())))
-    if hasattr(v, "asDict"):
-        return (1, tuple(sorted((k, _norm(x)) for k, x in v.asDict().items())))
+        return (1, tuple(_norm(x) for x in v.values()))
     if hasattr(v, "__int__") and not isinstance(v, (str, bool)):
         try:
-            return (1, round(float(v), 6)) if not float(v).is_integer() else (1, int(v))
+            return (1, float(f"{float(v):.10g}")) if not float(v).is_integer() else (1, int(v))
         except (TypeError, ValueError):
             pass
     return (1, v)

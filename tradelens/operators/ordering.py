@@ -21,8 +21,8 @@ def global_pair_order(export_weight: str = "export_weight",
     """Export weight, then import weight, both descending with NULLs last,
     then the remaining columns ascending so the order is total."""
     return [F.col(export_weight).desc_nulls_last(), F.col(import_weight).desc_nulls_last(),
-            F.col("comm_code").asc(), F.col("year").asc(),
-            F.col("export_country").asc(), F.col("import_country").asc()]
+            F.col("comm_code").asc_nulls_last(), F.col("year").asc_nulls_last(),
+            F.col("export_country").asc_nulls_last(), F.col("import_country").asc_nulls_last()]
 
 
 def sort_pairs_global(pairs: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def line_exports(lines: DataFrame) -> DataFrame:
 
 def export_order() -> list[Column]:
     """Numbering order inside a group: heaviest first, then country."""
-    return [F.col("weight").desc_nulls_last(), F.col("country").asc()]
+    return [F.col("weight").desc_nulls_last(), F.col("country").asc_nulls_last()]
 
 
 def number_exports(exports: DataFrame) -> DataFrame:

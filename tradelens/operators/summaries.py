@@ -18,8 +18,17 @@ from tradelens.operators.ordering import global_rank, top_k_per_group
 from tradelens.operators.validation import valid_line_rows, valid_records
 
 
-def side_counts(exporters: DataFrame, importers: DataFrame) -> DataFrame:
-    """Per key group: exporter rows, importer rows and their product."""
+def side_counts(exporters: DataFrame, importers: DataFrame,
+                joinable_only: bool = False) -> DataFrame:
+    """Per key group: exporter rows, importer rows and their product.
+
+    With ``joinable_only``, groups with a NULL key part are left out: an
+    equi-join never pairs them, so they add no pairs.
+    """
+    if joinable_only:
+        def joinable(df: DataFrame) -> DataFrame:
+            return df.filter(F.col("comm_code").isNotNull() & F.col("year").isNotNull())
+        exporters, importers = joinable(exporters), joinable(importers)
     tagged = (exporters.select(*KEY, F.lit(1).alias("e"), F.lit(0).alias("i"))
               .unionByName(importers.select(*KEY, F.lit(0).alias("e"), F.lit(1).alias("i"))))
     return (tagged.groupBy(*KEY)
@@ -36,7 +45,10 @@ def group_partners(records: DataFrame) -> DataFrame:
     """
     v = valid_records(records)
     is_export = side_of_flow(F.col("flow")) == "Export"
-    item = F.struct((-F.col("weight_kg")).alias("k"), F.col("country_or_area").alias("country"),
+    # Sort key: weight descending, then country ascending with NULLs last.
+    item = F.struct((-F.col("weight_kg")).alias("k"),
+                    F.col("country_or_area").isNull().alias("k2"),
+                    F.col("country_or_area").alias("country"),
                     F.col("weight_kg").alias("weight"))
 
     def side_list(cond: Column) -> Column:
@@ -84,14 +96,14 @@ def group_fanout_report(exporters: DataFrame, importers: DataFrame) -> DataFrame
     total = groups.agg(F.sum("pairs")).collect()[0][0] or 0
     share = (F.col("pairs") / F.lit(float(total))) if total else F.lit(None).cast("double")
     ranked = global_rank(groups.withColumn("share", share),
-                         [F.col("pairs").desc(), F.col("comm_code").asc(), F.col("year").asc()])
+                         [F.col("pairs").desc(), F.col("comm_code").asc_nulls_last(), F.col("year").asc_nulls_last()])
     return ranked.select(*KEY, "exporters", "importers", "pairs", "share", "rank")
 
 
 def yearly_match_summary(exporters: DataFrame, importers: DataFrame) -> DataFrame:
     """Per year: commodities with both sides, distinct countries per side,
     and the pair count, all from per-group and per-year aggregates."""
-    groups = side_counts(exporters, importers)
+    groups = side_counts(exporters, importers, joinable_only=True)
     per_year = (groups.groupBy("year")
                 .agg(F.count_if((F.col("exporters") > 0) & (F.col("importers") > 0))
                      .cast("bigint").alias("commodities"),
@@ -103,7 +115,8 @@ def yearly_match_summary(exporters: DataFrame, importers: DataFrame) -> DataFram
                       .alias("exporter_countries"),
                       F.count_distinct(F.when(~F.col("is_e"), F.col("country")))
                       .alias("importer_countries")))
-    return (per_year.join(countries, "year", "inner")
+    return (countries.join(per_year, "year", "left")
+            .fillna(0, ["commodities", "pairs"])
             .select("year", "commodities", "exporter_countries", "importer_countries", "pairs"))
 
 
@@ -164,7 +177,7 @@ def partner_recommendations(own: DataFrame, others: DataFrame, own_prefix: str,
               .withColumnRenamed("country", f"{other_prefix}_country"))
     joined = theirs.join(mine, list(KEY), "inner")
     w = Window.partitionBy(*KEY).orderBy(F.col(f"{other_prefix}_weight").desc_nulls_last(),
-                                         F.col(f"{other_prefix}_country").asc())
+                                         F.col(f"{other_prefix}_country").asc_nulls_last())
     return joined.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
@@ -179,11 +192,11 @@ def top_pairs_per_group(exporters: DataFrame, importers: DataFrame, k: int = 10,
     """
     e = exporters.filter(F.col("weight").isNotNull())
     i = importers.filter(F.col("weight").isNotNull())
-    e_top = top_k_per_group(e, KEY, [F.col("weight").desc(), F.col("country").asc()], k, "_r")
-    i_top = top_k_per_group(i, KEY, [F.col("weight").desc(), F.col("country").asc()], k, "_r")
+    e_top = top_k_per_group(e, KEY, [F.col("weight").desc(), F.col("country").asc_nulls_last()], k, "_r")
+    i_top = top_k_per_group(i, KEY, [F.col("weight").desc(), F.col("country").asc_nulls_last()], k, "_r")
     cand = match_partners(e_top.drop("_r"), i_top.drop("_r"), strategy)
     order = [F.col("export_weight").desc(), F.col("import_weight").desc(),
-             F.col("export_country").asc(), F.col("import_country").asc()]
+             F.col("export_country").asc_nulls_last(), F.col("import_country").asc_nulls_last()]
     w = Window.partitionBy(*KEY).orderBy(*order)
     return (cand.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)
@@ -210,14 +223,26 @@ def new_partners_by_year(triples: DataFrame) -> DataFrame:
     lo = t.agg(F.min("year")).collect()[0][0]
     if lo is None:
         return t.withColumn("first_seen", F.lit(True)).limit(0)
-    prev = t.select(*tk, (F.col("year") + 1).alias("year"))
-    fresh = t.filter(F.col("year") > lo).join(prev, tk + ["year"], "left_anti")
-    first = t.groupBy(*tk).agg(F.min("year").alias("_first"))
-    return (fresh.join(first, tk, "inner")
+    prev = t.select(*[F.col(c).alias(f"_p_{c}") for c in tk],
+                    (F.col("year") + 1).alias("_p_year"))
+    # Country texts may be NULL; NULLs compare equal, as in the grouping.
+    same = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in tk + ["year"]]
+    fresh = t.filter(F.col("year") > lo).join(prev, _all(same), "left_anti")
+    first = t.groupBy(*tk).agg(F.min("year").alias("_first")).select(
+        *[F.col(c).alias(f"_f_{c}") for c in tk], "_first")
+    on_first = [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in tk]
+    return (fresh.join(first, _all(on_first), "inner")
             .select("comm_code", "year", "export_country", "import_country",
                     (F.col("year") == F.col("_first")).alias("first_seen")))
 
 
+def _all(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
 def partner_persistence(triples: DataFrame, min_years: int = 5) -> DataFrame:
     """Triples that pair in at least ``min_years`` distinct years, with the
     first and last year and the longest run of consecutive years."""

@@ -49,7 +49,7 @@ def country_trade_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries ranked by weighted PageRank of the exporter -> importer graph."""
     nodes, edges = an.country_graph(*_retrade_sides(spark, data_dir))
     ranks = an.pagerank(nodes, edges)
-    return global_rank(ranks, [F.col("rank").desc(), F.col("country").asc()], "rank_pos")
+    return global_rank(ranks, [F.col("rank").desc(), F.col("country").asc_nulls_last()], "rank_pos")
 
 
 def recommend_commodities_for_importer(spark: SparkSession, data_dir: str, k: int = 10
