@@ -5,10 +5,14 @@ importer row) sharing ``comm_code`` and ``year``.  The join is many-to-many
 inside a key group and its output is far larger than its input, so the
 physical strategy matters:
 
-* ``auto``: no hint.  Adaptive execution picks the join from measured
-  shuffle sizes and splits skewed partitions of a sort-merge join.
-* ``merge`` / ``shuffle_hash``: both sides hash-partitioned on the key;
-  sorted and merged, or one side hashed per partition.
+* ``auto`` (the default) and ``merge``: both sides hash-partitioned on the
+  key, sorted and merged.  The output is far larger than the input, so
+  spreading it over the shuffle partitions matters more than saving the
+  input shuffle; a broadcast join would generate all pairs inside the tasks
+  of the (possibly few) scan partitions.  The merge spills, and adaptive
+  execution splits skewed key partitions.
+* ``shuffle_hash``: both sides hash-partitioned, one side hashed per
+  partition (faster, but a hot key's build side must fit in memory).
 * ``broadcast_imports`` / ``broadcast_exports``: one side replicated to every
   task.  Only allowed behind a row-count check; beyond the limit the join
   falls back to a sort-merge join instead of risking executor memory.
@@ -66,7 +70,7 @@ def match_partners(exporters: DataFrame, importers: DataFrame,
     i = _prefixed(importers, "import", key)
     if strategy == "skew_safe":
         return _skew_safe_join(e, i, key, hot_rows, max_hot_groups)
-    if strategy == "merge":
+    if strategy in ("auto", "merge"):
         i = i.hint("merge")
     elif strategy == "shuffle_hash":
         i = i.hint("shuffle_hash")

@@ -29,10 +29,11 @@ def parse_trade_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "l
 
     Missing fields are NULL and pieces after the tenth are dropped.
     """
-    parts = split_line(F.col("line"))
+    # The fields come out of a one-element generator: filters on them then
+    # stay above it, instead of being pushed below and re-splitting the line
+    # once for every field they mention.
+    fields = F.struct(F.size("_parts").cast("int").alias("field_count"),
+                      *[F.get("_parts", i).alias(name) for i, name in enumerate(FIELD_NAMES)])
     return (lines
-            .select(*keep, parts.alias("_parts"))
-            .select(*keep,
-                    F.size("_parts").cast("int").alias("field_count"),
-                    *[F.get("_parts", i).alias(name)
-                      for i, name in enumerate(FIELD_NAMES)]))
+            .select(*keep, split_line(F.col("line")).alias("_parts"))
+            .select(*keep, F.inline(F.array(fields))))
