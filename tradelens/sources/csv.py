@@ -49,5 +49,6 @@ def write_trade_csv(df: DataFrame, path: str) -> None:
        .option("header", "true")
        .option("quote", '"')
        .option("escape", '"')
-       .option("emptyValue", "")
+       .option("ignoreLeadingWhiteSpace", "false")
+       .option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
