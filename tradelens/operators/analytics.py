@@ -36,11 +36,16 @@ def approx_distinct_partners(exporters: DataFrame, importers: DataFrame,
     """
     e = exporters.select(*KEY, "country").distinct()
     i = importers.select(*KEY, "country").distinct()
-    imp_sketch = i.groupBy(*KEY).agg(F.hll_sketch_agg("country", lg_k).alias("_sk"))
-    exp_sketch = e.groupBy(*KEY).agg(F.hll_sketch_agg("country", lg_k).alias("_sk"))
+    # Sketch 64-bit hashes of the names: the sketch ignores empty strings,
+    # which are names here; NULL names are no partner and stay out.
+    item = F.when(F.col("country").isNotNull(), F.xxhash64("country"))
+    imp_sketch = i.groupBy(*KEY).agg(F.hll_sketch_agg(item, lg_k).alias("_sk"))
+    exp_sketch = e.groupBy(*KEY).agg(F.hll_sketch_agg(item, lg_k).alias("_sk"))
     as_exporter = _partner_side(e, imp_sketch, "importers_est")
-    as_importer = _partner_side(i, exp_sketch, "exporters_est")
-    return (as_exporter.join(as_importer, "country", "full")
+    as_importer = _partner_side(i, exp_sketch, "exporters_est").withColumnRenamed(
+        "country", "_c")
+    both = as_exporter.join(as_importer, F.col("country").eqNullSafe(F.col("_c")), "full")
+    return (both.withColumn("country", F.coalesce("country", "_c"))
             .select("country",
                     F.coalesce("importers_est", F.lit(0)).cast("bigint").alias("importers_est"),
                     F.coalesce("exporters_est", F.lit(0)).cast("bigint").alias("exporters_est")))
@@ -121,7 +126,7 @@ def country_graph(exporters: DataFrame, importers: DataFrame) -> tuple[DataFrame
     e = exporters.select(*KEY, "country").distinct()
     i = importers.select(*KEY, "country").distinct()
     linked = match_partners(e, i)
-    edges = (linked.filter(F.col("export_country") != F.col("import_country"))
+    edges = (linked.filter(~F.col("export_country").eqNullSafe(F.col("import_country")))
              .groupBy(F.col("export_country").alias("src"), F.col("import_country").alias("dst"))
              .agg(F.count(F.lit(1)).cast("double").alias("w")))
     nodes = (linked.select(F.col("export_country").alias("country"))
@@ -131,41 +136,43 @@ def country_graph(exporters: DataFrame, importers: DataFrame) -> tuple[DataFrame
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 1000, check_every: int = 5) -> DataFrame:
+             max_iter: int = 1000) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
     Each step joins the ranks to the normalised edges and sums per target:
     t(v) = (1 - d) / N + d * sum(r(u) * w(u, v) / W(u)).  The rank mass of
     nodes without out-edges is 1 - sum(t), spread evenly, so a step needs
-    one scalar (the sum), not a join with a one-row table.  Every
-    ``check_every`` steps the ranks are checkpointed to the shared folder,
-    which cuts the lineage, and iteration stops once the largest change of
-    a step is below ``tol``.
+    one scalar (the sum), not a join with a one-row table.  Each step's
+    result is checkpointed to the shared folder, which cuts the lineage, so
+    no step recomputes earlier ones; one aggregate per step gives the sum
+    and the largest change, and iteration stops once that change is below
+    ``tol``.
     """
     checkpoint_root(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("country"), F.lit(0.0).alias("rank"))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    norm = (edges.join(out_w, "src")
+    # A NULL country name is a node like any other, so keys match NULL-safely.
+    out_w = (edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
+             .withColumnRenamed("src", "_src"))
+    norm = (edges.join(out_w, F.col("src").eqNullSafe(F.col("_src")))
             .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint())
     ranks = nodes.select("country", F.lit(1.0 / n).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
-    for it in range(1, max_iter + 1):
-        flow = (ranks.join(norm, ranks["country"] == norm["src"])
-                .groupBy(F.col("dst").alias("country"))
+    for _ in range(max_iter):
+        flow = (ranks.join(norm, F.col("country").eqNullSafe(F.col("src")))
+                .groupBy(F.col("dst").alias("_dst"))
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        t = (ranks.join(flow, "country", "left")
+        t = (ranks.join(flow, F.col("country").eqNullSafe(F.col("_dst")), "left")
              .select("country", F.col("rank").alias("_old"),
-                     (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("_t")))
-        total = t.agg(F.sum("_t")).collect()[0][0]
-        new = t.select("country", "_old", (F.col("_t") + F.lit((1.0 - total) / n)).alias("rank"))
-        if it % check_every == 0:
-            new = new.checkpoint()
-            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
-            ranks = new.drop("_old")
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new.drop("_old")
+                     (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("_t"))
+             .checkpoint())
+        # One pass gives the sum (for the dangling share) and the extreme
+        # changes before that share is added.
+        step = F.col("_t") - F.col("_old")
+        total, hi, lo = t.agg(F.sum("_t"), F.max(step), F.min(step)).collect()[0]
+        share = (1.0 - total) / n
+        ranks = t.select("country", (F.col("_t") + F.lit(share)).alias("rank"))
+        if max(abs(hi + share), abs(lo + share)) < tol:
+            break
     return ranks.select("country", "rank")
