@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens import KEY
+from tradelens.session import checkpoint_root
 
 
 def global_pair_order(export_weight: str = "export_weight",
@@ -47,10 +48,24 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Col
                          name: str, start: int = 1) -> DataFrame:
     """Add ``name`` numbering the rows of each key group in ``order``.
 
-    Rows with equal sort values take consecutive numbers in any order.
+    A window partitioned by the key would put a whole group in one task, so
+    a group holding a large share of the rows would run alone.  Instead all
+    rows get a global position in (key, order) from a range-partitioned sort,
+    which splits a large group over many partitions; a row's number is its
+    position minus its group's first position (a partial aggregate).  Rows
+    with equal sort values take consecutive numbers in any order.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, (F.row_number().over(w) - 1 + start))
+    keys = list(keys)
+    ranked = global_rank(df, [*[F.col(k).asc_nulls_last() for k in keys], *order], "_gpos")
+    firsts = ranked.groupBy(*keys).agg(F.min("_gpos").alias("_gstart"))
+    firsts = firsts.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "_gstart")
+    same = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    return (ranked.join(firsts, cond, "inner")
+            .withColumn(name, F.col("_gpos") - F.col("_gstart") + F.lit(start))
+            .drop("_gpos", "_gstart", *[f"_g_{k}" for k in keys]))
 
 
 def cluster_by_group(df: DataFrame, keys: Sequence[str] = KEY,
@@ -85,12 +100,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     Rows are range-partitioned on the order and sorted inside partitions;
     each row's number is the count of rows in earlier partitions (a list
     with one entry per partition, so its size is bounded by the partition
-    count) plus its position inside its own partition.  Fully tied rows take
-    consecutive numbers in any order.
+    count) plus its position inside its own partition.  The sorted layout
+    is checkpointed to the shared folder first, so the counts and the
+    positions are read from one materialised layout, also after a lost
+    executor.  Fully tied rows take consecutive numbers in any order.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    laid = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     pid = F.spark_partition_id()
     counts = {r[0]: r[1] for r in laid.groupBy(pid.alias("p")).count().collect()}
     offsets, total = {}, 0
