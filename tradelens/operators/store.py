@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens import KEY
@@ -90,9 +90,8 @@ def append_exports(store: DataFrame, exports: DataFrame) -> DataFrame:
                   .select("_g", F.explode(F.sequence(
                       F.lit(0), (F.col("_m") + F.coalesce("_u", F.lit(0)) - 1).cast("int")))
                       .alias("_n")))
-    free = candidates.join(used, ["_g", "_n"], "left_anti")
-    w = Window.partitionBy("_g").orderBy("_n")
-    free = free.withColumn("_i", F.row_number().over(w) - 1)
+    free = number_within_groups(candidates.join(used, ["_g", "_n"], "left_anti"), ["_g"],
+                                [F.col("_n").asc()], "_i", start=0)
     placed = new.join(free, ["_g", "_i"], "inner")
     return placed.select(
         F.concat_ws("-", F.col("_g"), F.col("_n").cast("string")).alias("row_key"),
@@ -147,9 +146,8 @@ def read_groups(store: DataFrame) -> DataFrame:
                       key_part(2).cast("int").alias("seq"),
                       F.col("info.flow").alias("flow"), F.col("info.country").alias("country"),
                       F.col("info.weight").alias("weight")))
-    w = Window.partitionBy("comm_code", "_year_text").orderBy("seq")
-    return (parsed
-            .withColumn("_pos", F.row_number().over(w) - 1)
+    return (number_within_groups(parsed, ["comm_code", "_year_text"], [F.col("seq").asc()],
+                                 "_pos", start=0)
             .filter(F.col("_pos") == F.col("seq"))
             .select("comm_code", F.col("_year_text").try_cast("int").alias("year"), "seq",
                     "flow", "country", "weight"))
