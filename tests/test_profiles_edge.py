@@ -92,3 +92,12 @@ def test_skew_safe_salting_matches_merge(edge, spark):
     plain = match_partners(e.unionAll(e), i, "merge")
     assert salted.count() == plain.count() == 28
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_validated_text_lines(edge, spark, tmp_path):
+    _, lines = edge
+    from tradelens.functions import double_text
+    from tradelens.sources.sinks import pair_text_lines
+    got = {r[0] for r in pair_text_lines(pairs.validated_pairs(lines),
+                                         double_text(F.col("group_min_weight"))).collect()}
+    assert '010410-2016-100.0\tAland-500.0-"Faro North"-400.0' in got
