@@ -31,3 +31,13 @@ CASES = [
 def test_reports_match_sql(spark, job, sql, folder):
     d = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, d), duck_connection(d), sql)
+
+
+@pytest.mark.parametrize("n", [1, 7, 2000])
+def test_first_pairs_equal_full_sort(spark, sf001, n):
+    from tradelens.operators.ordering import global_pair_order
+    from tradelens.plans import pairs
+    full = (pairs.match_retrade(spark, sf001).orderBy(*global_pair_order()).limit(n)
+            .collect())
+    got = reports.take_first_pairs(spark, sf001, n).orderBy("rank").collect()
+    assert [tuple(r)[1:] for r in got] == [tuple(r) for r in full]

@@ -137,8 +137,3 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 65_536) -> DataFrame
     return (with_chunks
             .withColumn("_rep", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
             .drop("_chunk", "_rep", count_col))
-
-
-def pairs_columns(pairs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The six pair columns, in output order, plus any extra ones."""
-    return pairs.select(*PAIR_COLUMNS, *extra)

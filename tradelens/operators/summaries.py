@@ -258,3 +258,26 @@ def partner_persistence(triples: DataFrame, min_years: int = 5) -> DataFrame:
                  F.min("_lo").alias("first_year"), F.max("_hi").alias("last_year"),
                  F.max("_run").cast("int").alias("longest_run"))
             .filter(F.col("years") >= min_years))
+
+
+def heaviest_pairs(exporters: DataFrame, importers: DataFrame, n: int,
+                   strategy: str = "auto") -> DataFrame:
+    """The candidate pairs that can be among the first n of the global order
+    (export weight, import weight, both descending with NULLs last, then
+    code, year, exporter, importer).
+
+    If at least n exporters that have partners weigh ``t`` or more, every
+    pair of a lighter exporter has n pairs before it, so exporters below
+    ``t`` are dropped; and a pair whose importer is not among the n heaviest
+    of its group has n pairs of the same exporter before it.  The join then
+    only sees those candidates instead of producing every pair.
+    """
+    partnered = exporters.join(importers.select(*KEY).distinct(), list(KEY), "left_semi")
+    weights = partnered.filter(F.col("weight").isNotNull()).select("weight")
+    top = weights.orderBy(F.desc("weight")).limit(n).agg(
+        F.min("weight").alias("t"), F.count(F.lit(1)).alias("k")).collect()[0]
+    if top["k"] == n:
+        partnered = partnered.filter(F.col("weight") >= F.lit(top["t"]))
+    order = [F.col("weight").desc_nulls_last(), F.col("country").asc_nulls_last()]
+    heavy_importers = top_k_per_group(importers, KEY, order, n, "_r").drop("_r")
+    return match_partners(partnered, heavy_importers, strategy)
