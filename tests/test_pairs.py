@@ -34,3 +34,15 @@ def test_strategies_agree(spark, sf001, strategy):
     con = duck_connection(sf001)
     assert_same_rows(pairs.match_retrade(spark, sf001, strategy=strategy), con,
                      pairs.RETRADE_PAIRS_SQL)
+
+
+def test_skew_safe_with_hot_groups_matches_sql(spark, sf001):
+    from tradelens.operators import sides
+    from tradelens.operators.matching import match_partners
+    from tradelens.sources import tables
+    records = tables.trade_records(spark, sf001)
+    # A low threshold makes many groups hot, so salted buckets and replicated
+    # sides are exercised on real rows.
+    got = match_partners(sides.retrade_exporters(records), sides.retrade_importers(records),
+                         "skew_safe", hot_rows=3, max_hot_groups=50)
+    assert_same_rows(got, duck_connection(sf001), pairs.RETRADE_PAIRS_SQL)
