@@ -46,7 +46,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes to the context's folder.
+        sc.setCheckpointDir(configured)
+    root = configured or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
