@@ -99,6 +99,16 @@ def append_exports(store: DataFrame, exports: DataFrame) -> DataFrame:
         "country", "weight")
 
 
+def get_group(table: DataFrame, comm_code: str, year: int) -> DataFrame:
+    """All stored exports of one commodity and year, in suffix order.
+
+    On a table bucketed by (comm_code, year) the equality filter reads the
+    matching rows; the result holds one group, so its order is cheap.
+    """
+    return (table.filter((F.col("comm_code") == F.lit(comm_code)) & (F.col("year") == F.lit(year)))
+            .orderBy("seq"))
+
+
 def latest_cells(puts: DataFrame, key: str, cells: dict[str, Column], ts: str) -> DataFrame:
     """Per key, each cell's value from the latest put that carries it.
 
