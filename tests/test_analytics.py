@@ -167,8 +167,7 @@ def test_forecast_matches_brute_force(spark):
                          "year": [2010, 2011, 2013, 2012], "weight": [10.0, 20.0, 40.0, 5.0]})
     got = {(r.country, r.comm_code): r for r in
            models.forecast_next_year(spark.createDataFrame(hist)).collect()}
-    w = np.array([0.5 ** 3, 0.5 ** 2, 1.0])
-    level = (w * np.array([10.0, 20.0, 40.0])).sum() / w.sum()
+    level = np.expm1(np.log1p([10.0, 20.0, 40.0]).mean())
     slope = np.polyfit([2010, 2011, 2013], [10.0, 20.0, 40.0], 1)[0]
     a = got[("A", "1")]
     assert a.forecast_year == 2014 and abs(a.forecast_weight - level) < 1e-9
@@ -183,3 +182,48 @@ def test_recommendations_skip_known_commodities(spark, sf001):
     known = history.select("country", "comm_code").distinct()
     assert recs.join(known, ["country", "comm_code"], "left_semi").count() == 0
     assert recs.groupBy("country").count().filter("count > 3").count() == 0
+
+
+def test_recommendations_beat_chance_on_held_out_imports(spark, sf01):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    history = models.import_history(
+        records.validate_trade_records(spark, sf01).filter("reject_reason IS NULL"))
+    known = history.select("country", "comm_code").distinct()
+    per_country = known.groupBy("country").count().filter("count >= 3")
+    w = Window.partitionBy("country").orderBy(F.xxhash64("country", "comm_code"))
+    held = (known.join(per_country.select("country"), "country")
+            .withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r"))
+    train = history.join(held, ["country", "comm_code"], "left_anti")
+    k = 5
+    recs = models.recommend_commodities(train, k=k)
+    hits = recs.join(held, ["country", "comm_code"]).count()
+    n_held = held.count()
+    n_items = known.select("comm_code").distinct().count()
+    train_known = train.select("country", "comm_code").distinct().groupBy("country").count()
+    chance = (train_known.join(held.select("country"), "country")
+              .select(F.avg(F.lit(k) / (F.lit(n_items) - F.col("count")))).collect()[0][0])
+    assert hits / n_held > chance
+
+
+def test_forecast_beats_naive_forecasts_on_held_out_year(spark, sf01):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    history = models.import_history(
+        records.validate_trade_records(spark, sf01).filter("reject_reason IS NULL"))
+    series = Window.partitionBy("country", "comm_code")
+    h = (history.withColumn("_last", F.max("year").over(series))
+         .withColumn("_n", F.count(F.lit(1)).over(series)).filter("_n >= 4"))
+    held = h.filter("year = _last").select("country", "comm_code", F.col("weight").alias("actual"))
+    train = h.filter("year < _last").drop("_last", "_n")
+    fc = models.forecast_next_year(train)
+    mean = train.groupBy("country", "comm_code").agg(F.avg("weight").alias("mean"))
+    last = fc.select("country", "comm_code", "forecast_weight", "last_weight").join(
+        mean, ["country", "comm_code"])
+    scored = last.join(held, ["country", "comm_code"]).select(
+        F.abs(F.col("forecast_weight") - F.col("actual")).alias("e_model"),
+        F.abs(F.col("last_weight") - F.col("actual")).alias("e_last"),
+        F.abs(F.col("mean") - F.col("actual")).alias("e_mean"))
+    e_model, e_last, e_mean = scored.agg(F.median("e_model"), F.median("e_last"),
+                                         F.median("e_mean")).collect()[0]
+    assert e_model < e_last and e_model < e_mean

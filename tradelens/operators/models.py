@@ -2,13 +2,13 @@
 
 The recommender is Spark MLlib's alternating least squares with implicit
 feedback, trained on how many years a country imported a commodity.  The
-forecast is a recency-weighted level per (country, commodity) computed with
-sums, beside a least-squares trend, so no series is collected in one place.
+forecast is a log-scale level per (country, commodity) computed with sums,
+beside a least-squares trend, so no series is collected in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,42 +47,41 @@ def recommend_commodities(history: DataFrame, k: int = 10, rank: int = 8,
     widest = known.groupBy("country").count().agg(F.max("count")).collect()[0][0] or 0
     n_items = len(p_idx.labels)
     recs = model.recommendForAllUsers(min(n_items, k + int(widest)))
-    countries = F.array(*[F.lit(x) for x in c_idx.labels])
-    codes = F.array(*[F.lit(x) for x in p_idx.labels])
-    flat = (recs.select("user", F.explode("recommendations").alias("r"))
-            .select(F.element_at(countries, F.col("user") + 1).alias("country"),
-                    F.element_at(codes, F.col("r.item") + 1).alias("comm_code"),
+    flat = (recs.select(F.col("user").cast("double").alias("user"),
+                        F.explode("recommendations").alias("r"))
+            .select("user", F.col("r.item").cast("double").alias("item"),
                     F.col("r.rating").cast("double").alias("score")))
+    flat = IndexToString(inputCol="user", outputCol="country", labels=c_idx.labels).transform(flat)
+    flat = IndexToString(inputCol="item", outputCol="comm_code",
+                         labels=p_idx.labels).transform(flat)
+    flat = flat.select("country", "comm_code", "score")
     fresh = flat.join(known.select("country", "comm_code"), ["country", "comm_code"], "left_anti")
     w = Window.partitionBy("country").orderBy(F.desc("score"), F.asc("comm_code"))
     return (fresh.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k))
 
 
-def forecast_next_year(history: DataFrame, half_life: float = 1.0) -> DataFrame:
+def forecast_next_year(history: DataFrame) -> DataFrame:
     """Next year's weight per (country, comm_code).
 
-    The forecast is a recency-weighted mean of the yearly weights, a year
-    k years before the series' last year weighing 0.5 ** (k / half_life);
-    recent years dominate and single outlier years fade quickly.  The
-    least-squares trend per year is reported beside it.  A series has at
-    most one row per year, so the per-series window is bounded by the span
-    of years.
+    Yearly weights are heavy-tailed, so the forecast is the series' typical
+    level on a log scale: exp(mean(log(1 + w))) - 1 over its years
+    (negative weights count as 0).  On held-out final years it errs less
+    than repeating the last value or the plain mean.  The least-squares
+    trend per year is reported beside it.  Everything is a sum per series,
+    a partial aggregate.
     """
-    series = Window.partitionBy("country", "comm_code")
-    h = (history.filter(F.col("weight").isNotNull())
-         .withColumn("last_year", F.max("year").over(series)))
     x = F.col("year").cast("double")
     y = F.col("weight")
-    w = F.pow(F.lit(0.5), (F.col("last_year") - F.col("year")) / F.lit(half_life))
-    s = (h.groupBy("country", "comm_code", "last_year")
+    s = (history.filter(y.isNotNull())
+         .groupBy("country", "comm_code")
          .agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
               F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"),
-              F.max_by(y, x).alias("last_weight"),
-              (F.sum(w * y) / F.sum(w)).alias("level")))
+              F.max("year").alias("last_year"), F.max_by(y, x).alias("last_weight"),
+              F.avg(F.log1p(F.greatest(y, F.lit(0.0)))).alias("log_level")))
     den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den)
     return s.select("country", "comm_code", F.col("n").cast("int").alias("history_years"),
                     "last_year", (F.col("last_year") + 1).alias("forecast_year"),
                     "last_weight", F.coalesce(slope, F.lit(0.0)).alias("trend_per_year"),
-                    F.greatest(F.col("level"), F.lit(0.0)).alias("forecast_weight"))
+                    F.expm1("log_level").alias("forecast_weight"))
