@@ -14,8 +14,10 @@ physical strategy matters:
 * ``shuffle_hash``: both sides hash-partitioned, one side hashed per
   partition (faster, but a hot key's build side must fit in memory).
 * ``broadcast_imports`` / ``broadcast_exports``: one side replicated to every
-  task.  Only allowed behind a row-count check; beyond the limit the join
-  falls back to a sort-merge join instead of risking executor memory.
+  task, behind a row-count check.  A side over the limit is cut into
+  chunks of at most the limit (by a hash of the whole row, so a hot key
+  spreads over chunks too), and each chunk is replicated in its own join;
+  no single broadcast exceeds the limit.
 * ``skew_safe``: for data where one key, or one group of identical copies,
   may hold a large share of all rows.  Identical side rows are first
   collapsed into one row with a multiplicity (a partial aggregate, combined
@@ -75,12 +77,35 @@ def match_partners(exporters: DataFrame, importers: DataFrame,
     elif strategy == "shuffle_hash":
         i = i.hint("shuffle_hash")
     elif strategy == "broadcast_imports":
-        i = F.broadcast(i) if side_fits_broadcast(i, broadcast_max_rows) else i.hint("merge")
+        return _replicated_join(e, i, key, broadcast_max_rows, small_is_right=True)
     elif strategy == "broadcast_exports":
-        e = F.broadcast(e) if side_fits_broadcast(e, broadcast_max_rows) else e.hint("merge")
+        return _replicated_join(i, e, key, broadcast_max_rows, small_is_right=False)
     return e.join(i, key, "inner")
 
 
+def _replicated_join(big: DataFrame, small: DataFrame, key: list[str], max_rows: int,
+                     small_is_right: bool) -> DataFrame:
+    """Join with ``small`` replicated, in chunks of at most ``max_rows`` rows."""
+    def one(part: DataFrame) -> DataFrame:
+        joined = big.join(F.broadcast(part), key, "inner")
+        cols = ([*key, *[c for c in big.columns if c not in key],
+                 *[c for c in part.columns if c not in key]] if small_is_right else
+                [*key, *[c for c in part.columns if c not in key],
+                 *[c for c in big.columns if c not in key]])
+        return joined.select(*cols)
+    if side_fits_broadcast(small, max_rows):
+        return one(small)
+    # Hash buckets hold about rows / chunks rows each; twice the minimal
+    # number of chunks keeps every one comfortably under the limit.
+    chunks = 2 * -(-small.count() // max_rows)
+    bucket = F.pmod(F.xxhash64(*small.columns), F.lit(chunks))
+    out = None
+    for c in range(chunks):
+        part = one(small.filter(bucket == c))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _skew_safe_join(e: DataFrame, i: DataFrame, key: list[str], hot_rows: int,
                     max_hot_groups: int) -> DataFrame:
     e_cols = [c for c in e.columns if c not in key]
