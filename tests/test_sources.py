@@ -58,3 +58,25 @@ def test_text_line_format(spark):
                                "export_weight double, import_country string, import_weight double")
     line = pair_text_lines(df, F.lit("100.0")).collect()[0][0]
     assert line == "010410-2016-100.0\tDun-Eth-1.6777217E7-Faro-400.0"
+
+
+def test_pair_job_over_csv_equals_table_job(spark, sf001, tmp_path):
+    from tradelens.plans import pairs
+    from tradelens.sources import tables
+    from tradelens.sources.csv import write_trade_csv
+    write_trade_csv(tables.trade_records(spark, sf001), str(tmp_path / "csv"))
+    got = pairs.match_trade_csv(spark, str(tmp_path / "csv"))
+    # Empty texts come back from CSV as NULL.
+    want = pairs.match_retrade(spark, sf001).na.replace("", None)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_command_line_runs_a_job(sf001, tmp_path):
+    import subprocess
+    import sys
+    out = str(tmp_path / "out")
+    done = subprocess.run([sys.executable, "-m", "tradelens", "normalize_flow", sf001, out,
+                           "--master", "local[2]"], capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    import glob
+    assert glob.glob(f"{out}/*.parquet")
