@@ -46,3 +46,17 @@ def test_skew_safe_with_hot_groups_matches_sql(spark, sf001):
     got = match_partners(sides.retrade_exporters(records), sides.retrade_importers(records),
                          "skew_safe", hot_rows=3, max_hot_groups=50)
     assert_same_rows(got, duck_connection(sf001), pairs.RETRADE_PAIRS_SQL)
+
+
+def test_auto_strategy_salts_when_groups_are_hot(spark, sf001):
+    from tradelens.operators import sides
+    from tradelens.operators.matching import match_partners
+    from tradelens.plans.compare import planned_text
+    from tradelens.sources import tables
+    records = tables.trade_records(spark, sf001)
+    e, i = sides.retrade_exporters(records), sides.retrade_importers(records)
+    cold = match_partners(e, i, "auto")
+    hot = match_partners(e, i, "auto", hot_rows=3)
+    assert "xxhash64" not in planned_text(cold)
+    assert "xxhash64" in planned_text(hot)
+    assert_same_rows(hot, duck_connection(sf001), pairs.RETRADE_PAIRS_SQL)

@@ -5,8 +5,9 @@ importer row) sharing ``comm_code`` and ``year``.  The join is many-to-many
 inside a key group and its output is far larger than its input, so the
 physical strategy matters:
 
-* ``auto`` (the default) and ``merge``: both sides hash-partitioned on the
-  key, sorted and merged.  The output is far larger than the input, so
+* ``auto`` (the default): a quick count per key first; when some key group
+  has more than ``hot_rows`` rows on a side, ``skew_safe``, else ``merge``.
+* ``merge``: both sides hash-partitioned on the key, sorted and merged.  The output is far larger than the input, so
   spreading it over the shuffle partitions matters more than saving the
   input shuffle; a broadcast join would generate all pairs inside the tasks
   of the (possibly few) scan partitions.  The merge spills, and adaptive
@@ -55,6 +56,20 @@ def side_fits_broadcast(side: DataFrame, max_rows: int) -> bool:
     return side.limit(max_rows + 1).count() <= max_rows
 
 
+def has_hot_groups(exporters: DataFrame, importers: DataFrame, key: Sequence[str],
+                   hot_rows: int) -> bool:
+    """Whether some key group has more than ``hot_rows`` rows on a side.
+
+    A partial aggregate of the keys only; it stops at the first hot group.
+    """
+    key = list(key)
+    tagged = (exporters.select(*key, F.lit(True).alias("_e"))
+              .unionByName(importers.select(*key, F.lit(False).alias("_e"))))
+    hot = (tagged.groupBy(*key, "_e").count()
+           .filter(F.col("count") > hot_rows).limit(1).collect())
+    return bool(hot)
+
+
 def match_partners(exporters: DataFrame, importers: DataFrame,
                    strategy: str = "auto", key: Sequence[str] = KEY,
                    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
@@ -70,9 +85,11 @@ def match_partners(exporters: DataFrame, importers: DataFrame,
     key = list(key)
     e = _prefixed(exporters, "export", key)
     i = _prefixed(importers, "import", key)
+    if strategy == "auto":
+        strategy = "skew_safe" if has_hot_groups(e, i, key, hot_rows) else "merge"
     if strategy == "skew_safe":
         return _skew_safe_join(e, i, key, hot_rows, max_hot_groups)
-    if strategy in ("auto", "merge"):
+    if strategy == "merge":
         i = i.hint("merge")
     elif strategy == "shuffle_hash":
         i = i.hint("shuffle_hash")
