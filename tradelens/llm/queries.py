@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.language import held_out, identify_language, learn_languages
 from tradelens.llm.licenses import scan_licences, word_rarity
+from tradelens.llm.lm import score_documents
 from tradelens.llm.mixing import mix_sources
 from tradelens.llm.neighbours import nearest_neighbours
 from tradelens.llm.ngram_join import ngram_jaccard_join
@@ -73,3 +74,11 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearest vectors for every fiftieth one, searched among all."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rows = docs.withColumn("held_out", held_out("doc_id", 10)).select("doc_id", "held_out", "text")
+    scored = score_documents(rows.select(F.struct("doc_id", "held_out").alias("key"), "text"), ~F.col("key.held_out"))
+    return scored.select("row.key.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -34,6 +34,14 @@ _BYTE = mix((np.arange(256, dtype=_U) + _U(1)) * _U(0x9E3779B97F4A7C15))[_FOLD]
 _BYTE[_SPACE] = 0
 
 
+SHAPES = 62
+_LAST = np.full(256, 30, dtype=np.int64)
+_LAST[97:123] = _LAST[65:91] = np.arange(26)
+_LAST[48:58] = 26
+_LAST[[ord("."), ord(",")]] = 27, 28
+_LAST[128:] = 29
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row bounds within them) for runs of whole texts of a
     few MB each; a longer text is a run of its own.  Null counts as empty."""
@@ -53,31 +61,45 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word, and the number of words before each row
-    (one more entry than rows)."""
+def word_starts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins, and the number of words before each row (one
+    more entry than rows)."""
     space = _SPACE[data]
     before = np.ones(len(data) + 1, dtype=bool)
     before[1:] = space
     before[bounds] = True
     starts = np.flatnonzero(~space & before[:-1])
-    first = np.searchsorted(starts, bounds)
+    return starts, np.searchsorted(starts, bounds)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word."""
     if not len(starts):
-        return np.zeros(0, _U), first
+        return np.zeros(0, _U)
     place = np.arange(starts[0], len(data))
     place -= np.repeat(starts, np.diff(np.append(starts, len(data))))
-    powers = np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15 | 1, dtype=_U)
+    powers = np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15, dtype=_U)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    values = _BYTE[data[starts[0]:]] * powers[place]
-    return mix(np.add.reduceat(values, starts - starts[0])), first
+    return mix(np.add.reduceat(_BYTE[data[starts[0]:]] * powers[place], starts - starts[0]))
+
+
+def word_shapes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A number below SHAPES for each word: its last character (a letter, a
+    digit, a full stop, a comma or another one), and if it has any non-ASCII."""
+    if not len(starts):
+        return np.zeros(0, np.int64)
+    last = starts + np.add.reduceat((~_SPACE[data]).astype(np.int64), starts) - 1
+    wide = np.maximum.reduceat(data, starts) >= 128
+    return _LAST[data[last]] * 2 + wide
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ``size``-word shingles of each row, sorted within the row, and
     the bounds of the rows.  A text of fewer words is one shingle; a text
     without words has none."""
-    words, first = word_hashes(data, bounds)
+    starts, first = word_starts(data, bounds)
+    words = word_hashes(data, starts)
     n = np.diff(first)
     counts = np.where(n >= size, n - size + 1, np.minimum(n, 1))
     ends = np.append(0, np.cumsum(counts))
