@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.oracle import assert_same_rows, duck_connection
@@ -29,14 +32,14 @@ def test_pairs_match_sql(spark, job, sql, folder):
 
 
 @pytest.mark.parametrize("strategy", ["merge", "shuffle_hash", "broadcast_imports",
-                                      "broadcast_exports", "skew_safe"])
+                                      "broadcast_exports", "salted"])
 def test_strategies_agree(spark, sf001, strategy):
     con = duck_connection(sf001)
     assert_same_rows(pairs.match_retrade(spark, sf001, strategy=strategy), con,
                      pairs.RETRADE_PAIRS_SQL)
 
 
-def test_skew_safe_with_hot_groups_matches_sql(spark, sf001):
+def test_salted_with_hot_groups_matches_sql(spark, sf001):
     from tradelens.operators import sides
     from tradelens.operators.matching import match_partners
     from tradelens.sources import tables
@@ -44,19 +47,44 @@ def test_skew_safe_with_hot_groups_matches_sql(spark, sf001):
     # A low threshold makes many groups hot, so salted buckets and replicated
     # sides are exercised on real rows.
     got = match_partners(sides.retrade_exporters(records), sides.retrade_importers(records),
-                         "skew_safe", hot_rows=3, max_hot_groups=50)
+                         "salted", cell_rows=3)
     assert_same_rows(got, duck_connection(sf001), pairs.RETRADE_PAIRS_SQL)
 
 
-def test_auto_strategy_salts_when_groups_are_hot(spark, sf001):
-    from tradelens.operators import sides
+def test_every_hot_group_is_split(spark):
+    """5000 groups of 4 x 2 rows, one of them made of copies."""
+    from pyspark.sql import functions as F
     from tradelens.operators.matching import match_partners
-    from tradelens.plans.compare import planned_text
-    from tradelens.sources import tables
-    records = tables.trade_records(spark, sf001)
-    e, i = sides.retrade_exporters(records), sides.retrade_importers(records)
-    cold = match_partners(e, i, "auto")
-    hot = match_partners(e, i, "auto", hot_rows=3)
-    assert "xxhash64" not in planned_text(cold)
-    assert "xxhash64" in planned_text(hot)
-    assert_same_rows(hot, duck_connection(sf001), pairs.RETRADE_PAIRS_SQL)
+    keys = spark.range(5000).select(F.col("id").cast("string").alias("comm_code"), F.lit(2016).alias("year"))
+    country = F.when(F.col("comm_code") == "7", "A").otherwise(F.col("n").cast("string"))
+    e = keys.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(4)))).select(*keys.columns, country.alias("country"))
+    i = keys.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(2)))).select(*keys.columns, country.alias("country"))
+    got = match_partners(e, i, "salted", cell_rows=1)
+    counts = got.groupBy("comm_code").count().groupBy("count").count().collect()
+    assert [tuple(r) for r in counts] == [(8, 5000)]
+    assert got.filter("comm_code = '7' and export_country = 'A' and import_country = 'A'").count() == 8
+
+
+def test_pairs_in_reading_order(spark, sf001, tmp_out):
+    out = f"{tmp_out}/pairs"
+    got = pairs.sort_pairs_in_group(spark, sf001, out)
+    con = duck_connection(sf001)
+    assert_same_rows(got, con, pairs.RANKED_PAIRS_SQL)
+    rows = [r for f in sorted(os.listdir(out)) if f.endswith(".parquet")
+            for r in pq.read_table(f"{out}/{f}").select(
+                ["comm_code", "year", "export_rank", "import_rank"]).to_pylist()]
+    place = [(r["comm_code"].encode(), -r["year"], r["export_rank"], r["import_rank"]) for r in rows]
+    assert place == sorted(place)
+
+
+def test_salt_plan_keeps_cells_small_with_no_needless_part(spark, sf001):
+    from tradelens.plans import reports
+    m = 50
+    rows = reports.join_output_skew_plan(spark, sf001, m).collect()
+    assert any(r.pairs > m for r in rows)
+    for r in rows:
+        def cell(a, b):
+            return -(-r.exporters // a) * -(-r.importers // b) if a and b else m + 1
+        assert r.max_cell_pairs == cell(r.export_salts, r.import_salts) <= m
+        assert cell(r.export_salts - 1, r.import_salts) > m
+        assert cell(r.export_salts, r.import_salts - 1) > m

@@ -83,12 +83,12 @@ def test_last_exporter_wins(edge):
     assert [(r.country) for r in rows] == ["Borea"]
 
 
-def test_skew_safe_salting_matches_merge(edge, spark):
+def test_salting_matches_merge(edge, spark):
     records, _ = edge
     e = sides.retrade_exporters(records)
     i = sides.retrade_importers(records)
     # A threshold of one row makes every group hot, so every salt path runs.
-    salted = match_partners(e.unionAll(e), i, "skew_safe", hot_rows=1)
+    salted = match_partners(e.unionAll(e), i, "salted", cell_rows=1)
     plain = match_partners(e.unionAll(e), i, "merge")
     assert salted.count() == plain.count() == 28
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0

@@ -91,7 +91,7 @@ def _unit_hash(seed: int, cols: list[Column]) -> Column:
 
 
 def sample_pairs(exporters: DataFrame, importers: DataFrame, fraction: float = 0.001,
-                 seed: int = 7, strategy: str = "auto") -> DataFrame:
+                 seed: int = 7, strategy: str = "salted") -> DataFrame:
     """Bernoulli sample of the pair rows, reproducible for a seed.
 
     Identical side rows are collapsed with their multiplicity, each collapsed

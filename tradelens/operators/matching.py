@@ -5,8 +5,11 @@ importer row) sharing ``comm_code`` and ``year``.  The join is many-to-many
 inside a key group and its output is far larger than its input, so the
 physical strategy matters:
 
-* ``auto`` (the default): a quick count per key first; when some key group
-  has more than ``hot_rows`` rows on a side, ``skew_safe``, else ``merge``.
+* ``salted`` (the default): one plan for every size and skew.  Rows are
+  counted per key on both sides, and a key's rows are dealt over a grid of
+  cells so that no cell gets more than about ``cell_rows`` rows of a side; most
+  keys have one cell.  Identical rows are numbered first, so a group of copies
+  spreads over the cells like any other.
 * ``merge``: both sides hash-partitioned on the key, sorted and merged.  The output is far larger than the input, so
   spreading it over the shuffle partitions matters more than saving the
   input shuffle; a broadcast join would generate all pairs inside the tasks
@@ -19,12 +22,6 @@ physical strategy matters:
   chunks of at most the limit (by a hash of the whole row, so a hot key
   spreads over chunks too), and each chunk is replicated in its own join;
   no single broadcast exceeds the limit.
-* ``skew_safe``: for data where one key, or one group of identical copies,
-  may hold a large share of all rows.  Identical side rows are first
-  collapsed into one row with a multiplicity (a partial aggregate, combined
-  map-side), hot key groups are spread over a grid of salt buckets, and the
-  collapsed pairs are expanded back to full multiplicity after the join.
-  The broadcast list of hot groups is capped, so its size is bounded.
 """
 
 from __future__ import annotations
@@ -36,8 +33,8 @@ from pyspark.sql import functions as F
 
 from tradelens import KEY
 
-STRATEGIES = ("auto", "merge", "shuffle_hash", "broadcast_imports",
-              "broadcast_exports", "skew_safe")
+STRATEGIES = ("salted", "merge", "shuffle_hash", "broadcast_imports",
+              "broadcast_exports")
 
 PAIR_COLUMNS = ("comm_code", "year", "export_country", "export_weight",
                 "import_country", "import_weight")
@@ -56,24 +53,10 @@ def side_fits_broadcast(side: DataFrame, max_rows: int) -> bool:
     return side.limit(max_rows + 1).count() <= max_rows
 
 
-def has_hot_groups(exporters: DataFrame, importers: DataFrame, key: Sequence[str],
-                   hot_rows: int) -> bool:
-    """Whether some key group has more than ``hot_rows`` rows on a side.
-
-    A partial aggregate of the keys only; it stops at the first hot group.
-    """
-    key = list(key)
-    tagged = (exporters.select(*key, F.lit(True).alias("_e"))
-              .unionByName(importers.select(*key, F.lit(False).alias("_e"))))
-    hot = (tagged.groupBy(*key, "_e").count()
-           .filter(F.col("count") > hot_rows).limit(1).collect())
-    return bool(hot)
-
-
 def match_partners(exporters: DataFrame, importers: DataFrame,
-                   strategy: str = "auto", key: Sequence[str] = KEY,
+                   strategy: str = "salted", key: Sequence[str] = KEY,
                    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                   hot_rows: int = 10_000, max_hot_groups: int = 4_096) -> DataFrame:
+                   cell_rows: int = 10_000) -> DataFrame:
     """Pair every exporter row with every importer row of the same key.
 
     Side columns other than the key are prefixed with ``export_`` and
@@ -85,10 +68,8 @@ def match_partners(exporters: DataFrame, importers: DataFrame,
     key = list(key)
     e = _prefixed(exporters, "export", key)
     i = _prefixed(importers, "import", key)
-    if strategy == "auto":
-        strategy = "skew_safe" if has_hot_groups(e, i, key, hot_rows) else "merge"
-    if strategy == "skew_safe":
-        return _skew_safe_join(e, i, key, hot_rows, max_hot_groups)
+    if strategy == "salted":
+        return _salted_join(e, i, key, cell_rows)
     if strategy == "merge":
         i = i.hint("merge")
     elif strategy == "shuffle_hash":
@@ -123,59 +104,47 @@ def _replicated_join(big: DataFrame, small: DataFrame, key: list[str], max_rows:
     return out
 
 
-def _skew_safe_join(e: DataFrame, i: DataFrame, key: list[str], hot_rows: int,
-                    max_hot_groups: int) -> DataFrame:
+def _salted_join(e: DataFrame, i: DataFrame, key: list[str], cell_rows: int) -> DataFrame:
     e_cols = [c for c in e.columns if c not in key]
     i_cols = [c for c in i.columns if c not in key]
-    # 1. Collapse identical rows into one row with a multiplicity.
-    e1 = e.groupBy(*key, *e_cols).agg(F.count(F.lit(1)).alias("_ne"))
-    i1 = i.groupBy(*key, *i_cols).agg(F.count(F.lit(1)).alias("_ni"))
-    # 2. Distinct rows per side and key; hot groups get a salt grid.  The
-    #    list is capped at max_hot_groups rows, so broadcasting it is safe.
-    sizes = (e1.select(*key, F.lit(1).alias("_de"), F.lit(0).alias("_di"))
-             .unionByName(i1.select(*key, F.lit(0).alias("_de"), F.lit(1).alias("_di")))
-             .groupBy(*key)
-             .agg(F.sum("_de").alias("_de"), F.sum("_di").alias("_di")))
-    hot = (sizes
-           .filter((F.col("_de") > hot_rows) | (F.col("_di") > hot_rows))
-           .orderBy(F.desc(F.col("_de") * F.col("_di")))
-           .limit(max_hot_groups)
-           .select(*key,
-                   F.ceil(F.col("_de") / hot_rows).cast("int").alias("_se"),
-                   F.ceil(F.col("_di") / hot_rows).cast("int").alias("_si")))
-    hot = F.broadcast(hot)
-    # 3. Exporters pick a row bucket by content hash and are replicated over
-    #    the importer buckets; importers the other way round.
-    e2 = (e1.join(hot, key, "left")
-          .withColumn("_se", F.coalesce("_se", F.lit(1)))
-          .withColumn("_si", F.coalesce("_si", F.lit(1)))
-          .withColumn("_a", F.pmod(F.xxhash64(*key, *e_cols), F.col("_se")).cast("int"))
-          .withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_si") - 1)))
-          .drop("_se", "_si"))
-    i2 = (i1.join(hot, key, "left")
-          .withColumn("_se", F.coalesce("_se", F.lit(1)))
-          .withColumn("_si", F.coalesce("_si", F.lit(1)))
-          .withColumn("_b", F.pmod(F.xxhash64(*key, *i_cols), F.col("_si")).cast("int"))
-          .withColumn("_a", F.explode(F.sequence(F.lit(0), F.col("_se") - 1)))
-          .drop("_se", "_si"))
-    joined = e2.join(i2, key + ["_a", "_b"], "inner")
-    # 4. Expand each collapsed pair back to its full multiplicity.
-    expanded = repeat_rows(repeat_rows(joined, "_ne"), "_ni")
-    return expanded.select(*key, *e_cols, *i_cols)
-
-
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = 65_536) -> DataFrame:
+    # Partial aggregates, so copies and hot keys combine before the shuffle.
+    e1 = e.groupBy(*key, *e_cols).agg(F.count(F.lit(1)).alias("_n"))
+    i1 = i.groupBy(*key, *i_cols).agg(F.count(F.lit(1)).alias("_n"))
+    zero = F.lit(0).cast("bigint")
+    grid = (e1.select(*key, F.col("_n").alias("_e"), zero.alias("_i"))
+            .unionByName(i1.select(*key, zero.alias("_e"), F.col("_n").alias("_i")))
+            .groupBy(*key)
+            .agg(F.ceil(F.sum("_e") / cell_rows).alias("_e_cells"),
+                 F.ceil(F.sum("_i") / cell_rows).alias("_i_cells"))
+            .filter((F.col("_e_cells") > 0) & (F.col("_i_cells") > 0)))
+
+    def dealt(side: DataFrame, cols: list[str], own: str, other: str) -> DataFrame:
+        """Each row in one cell along its own side, and in all along the other."""
+        copies = repeat_rows(side.join(grid, key), "_n", "_copy")
+        return (copies
+                .withColumn(own, F.pmod(F.xxhash64(*cols, "_copy"), F.col(f"{own}_cells")))
+                .withColumn(other, F.explode(F.sequence(zero, F.col(f"{other}_cells") - 1)))
+                .select(*key, *cols, "_e", "_i"))
+
+    joined = dealt(e1, e_cols, "_e", "_i").join(
+        dealt(i1, i_cols, "_i", "_e").hint("merge"), [*key, "_e", "_i"], "inner")
+    return joined.select(*key, *e_cols, *i_cols)
+
+
+def repeat_rows(df: DataFrame, count_col: str, number_col: str | None = None,
+                chunk: int = 65_536) -> DataFrame:
     """Repeat each row ``count_col`` times, then drop that column.
 
-    The repetition runs in two levels (chunks, then rows within a chunk), so
-    no single generated array holds more than ``chunk`` elements however
-    large the multiplicity.
+    ``number_col`` numbers the copies from 0.  The repetition runs in two
+    levels (chunks, then rows within a chunk), so no single generated array
+    holds more than ``chunk`` elements however large the multiplicity.
     """
     n = F.col(count_col).cast("bigint")
     c = F.lit(chunk).cast("bigint")
-    with_chunks = df.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(n / c).cast("bigint") - 1)))
+    zero = F.lit(0).cast("bigint")
+    with_chunks = df.withColumn("_chunk", F.explode(F.sequence(zero, F.ceil(n / c).cast("bigint") - 1)))
     size = F.least(c, n - F.col("_chunk") * c)
-    return (with_chunks
-            .withColumn("_rep", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
-            .drop("_chunk", "_rep", count_col))
+    repeated = with_chunks.withColumn("_rep", F.explode(F.sequence(zero, size - 1)))
+    if number_col:
+        repeated = repeated.withColumn(number_col, F.col("_chunk") * c + F.col("_rep"))
+    return repeated.drop("_chunk", "_rep", count_col)

@@ -68,11 +68,12 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Col
             .drop("_gpos", "_gstart", *[f"_g_{k}" for k in keys]))
 
 
-def cluster_by_group(df: DataFrame, keys: Sequence[str] = KEY,
+def cluster_by_group(df: DataFrame, groups: Sequence[Column],
                      within: Sequence[Column] = ()) -> DataFrame:
-    """Hash-partition on the group key and sort inside each partition, so
-    each group sits whole in one partition, in the requested order."""
-    return df.repartition(*keys).sortWithinPartitions(*within)
+    """Range-partition on the ordered group key and sort inside each
+    partition: each group sits whole in one partition, and groups are in order
+    over all partitions too."""
+    return df.repartitionByRange(*groups).sortWithinPartitions(*groups, *within)
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

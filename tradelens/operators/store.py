@@ -79,7 +79,7 @@ def append_exports(store: DataFrame, exports: DataFrame) -> DataFrame:
         F.regexp_extract("row_key", rf"^(.*)-{_SUFFIX}$", 1).alias("_g"),
         F.regexp_extract("row_key", rf"^(.*)-{_SUFFIX}$", 2).alias("_n"))
         .filter(F.col("_n") != "")
-        .select("_g", F.col("_n").cast("int").alias("_n"))
+        .select("_g", F.col("_n").try_cast("bigint").alias("_n"))
         .filter(F.col("_n").isNotNull())
         .distinct())
     new = number_within_groups(exports.withColumn("_g", group_text), ["_g"], export_order(),
@@ -88,7 +88,7 @@ def append_exports(store: DataFrame, exports: DataFrame) -> DataFrame:
     used_count = used.groupBy("_g").agg(F.count(F.lit(1)).alias("_u"))
     candidates = (demand.join(used_count, "_g", "left")
                   .select("_g", F.explode(F.sequence(
-                      F.lit(0), (F.col("_m") + F.coalesce("_u", F.lit(0)) - 1).cast("int")))
+                      F.lit(0).cast("bigint"), F.col("_m") + F.coalesce("_u", F.lit(0)) - 1))
                       .alias("_n")))
     free = number_within_groups(candidates.join(used, ["_g", "_n"], "left_anti"), ["_g"],
                                 [F.col("_n").asc()], "_i", start=0)
@@ -153,13 +153,13 @@ def read_groups(store: DataFrame) -> DataFrame:
     parsed = (store
               .filter(F.col("row_key").rlike(rf"^[^-]*-[^-]*-{_SUFFIX}$") & complete())
               .select(key_part(0).alias("comm_code"), key_part(1).alias("_year_text"),
-                      key_part(2).cast("int").alias("seq"),
+                      key_part(2).try_cast("bigint").alias("seq"),
                       F.col("info.flow").alias("flow"), F.col("info.country").alias("country"),
                       F.col("info.weight").alias("weight")))
     return (number_within_groups(parsed, ["comm_code", "_year_text"], [F.col("seq").asc()],
                                  "_pos", start=0)
             .filter(F.col("_pos") == F.col("seq"))
-            .select("comm_code", F.col("_year_text").try_cast("int").alias("year"), "seq",
+            .select("comm_code", F.col("_year_text").try_cast("int").alias("year"), F.col("seq").cast("int").alias("seq"),
                     "flow", "country", "weight"))
 
 

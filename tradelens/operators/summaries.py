@@ -8,6 +8,8 @@ or per-country results.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,7 +132,7 @@ def country_side_totals(exporters: DataFrame, importers: DataFrame) -> tuple[Dat
 
 
 def country_pair_affinity(exporters: DataFrame, importers: DataFrame,
-                          strategy: str = "auto") -> DataFrame:
+                          strategy: str = "salted") -> DataFrame:
     """Per (exporter country, importer country): linking groups, pair rows
     and weight sums, from per-country totals rather than the pair rows."""
     e, i = country_side_totals(exporters, importers)
@@ -182,7 +184,7 @@ def partner_recommendations(own: DataFrame, others: DataFrame, own_prefix: str,
 
 
 def top_pairs_per_group(exporters: DataFrame, importers: DataFrame, k: int = 10,
-                        strategy: str = "auto") -> DataFrame:
+                        strategy: str = "salted") -> DataFrame:
     """The k heaviest pairs of each group, ranked 1..k.
 
     Only pairs with both weights count.  The order is export weight, import
@@ -205,7 +207,7 @@ def top_pairs_per_group(exporters: DataFrame, importers: DataFrame, k: int = 10,
 
 
 def pairing_triples(exporters: DataFrame, importers: DataFrame,
-                    strategy: str = "auto") -> DataFrame:
+                    strategy: str = "salted") -> DataFrame:
     """Distinct (comm_code, year, exporter, importer) that pair at least once."""
     e = exporters.select(*KEY, "country").distinct()
     i = importers.select(*KEY, "country").distinct()
@@ -261,7 +263,7 @@ def partner_persistence(triples: DataFrame, min_years: int = 5) -> DataFrame:
 
 
 def heaviest_pairs(exporters: DataFrame, importers: DataFrame, n: int,
-                   strategy: str = "auto") -> DataFrame:
+                   strategy: str = "salted") -> DataFrame:
     """The candidate pairs that can be among the first n of the global order
     (export weight, import weight, both descending with NULLs last, then
     code, year, exporter, importer).
@@ -281,3 +283,22 @@ def heaviest_pairs(exporters: DataFrame, importers: DataFrame, n: int,
     order = [F.col("weight").desc_nulls_last(), F.col("country").asc_nulls_last()]
     heavy_importers = top_k_per_group(importers, KEY, order, n, "_r").drop("_r")
     return match_partners(partnered, heavy_importers, strategy)
+
+
+def salt_plan(exporters: DataFrame, importers: DataFrame, m: int) -> DataFrame:
+    """Per key that yields pairs: the fewest parts of each side, given those
+    of the other, that keep every cell of parts at ``m`` pairs or fewer.
+
+    Importers are cut for exporter parts of about sqrt(m) rows, larger if the
+    importers are few; exporters are then cut as little as that allows.
+    """
+    counts = (side_counts(exporters, importers, joinable_only=True).filter(F.col("pairs") > 0)
+              .select(*KEY, "exporters", "importers", "pairs"))
+    largest = f"least(exporters, greatest({math.isqrt(m)}, {m} div importers))"
+    return (counts
+            .withColumn("_e", F.expr(f"ceil(exporters / ceil(exporters / {largest}))"))
+            .withColumn("import_salts", F.expr(f"ceil(importers / least(importers, {m} div _e))"))
+            .withColumn("_i", F.expr("ceil(importers / import_salts)"))
+            .withColumn("export_salts", F.expr(f"ceil(exporters / least(exporters, {m} div _i))"))
+            .select(*KEY, "exporters", "importers", "pairs", "export_salts", "import_salts",
+                    (F.expr("ceil(exporters / export_salts)") * F.col("_i")).alias("max_cell_pairs")))

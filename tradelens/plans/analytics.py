@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.operators import analytics as an
 from tradelens.operators import sides
 from tradelens.operators.ordering import global_rank
+from tradelens.operators.records import latest_per_natural_key
 from tradelens.operators.validation import valid_records
 from tradelens.sources import tables
 
@@ -17,6 +18,11 @@ def _retrade_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return sides.retrade_exporters(records), sides.retrade_importers(records)
 
 
+def _current_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records as last revised, each delivery counted once."""
+    return valid_records(latest_per_natural_key(tables.trade_records(spark, data_dir)))
+
+
 def approx_distinct_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.approx_distinct_partners(*_retrade_sides(spark, data_dir))
 
@@ -57,12 +63,12 @@ def recommend_commodities_for_importer(spark: SparkSession, data_dir: str, k: in
     """Commodities each importing country does not import yet, ranked by a
     latent-factor model of import history."""
     from tradelens.operators import models
-    history = models.import_history(valid_records(tables.trade_records(spark, data_dir)))
+    history = models.import_history(_current_records(spark, data_dir))
     return models.recommend_commodities(history, k)
 
 
 def forecast_import_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's import weight per country and commodity, from its trend."""
     from tradelens.operators import models
-    history = models.import_history(valid_records(tables.trade_records(spark, data_dir)))
+    history = models.import_history(_current_records(spark, data_dir))
     return models.forecast_next_year(history)
