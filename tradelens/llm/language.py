@@ -81,9 +81,13 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     words = (labelled.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
                              .alias("term")).groupBy("term", "lang").count())
     marked = F.concat(F.lit("_"), "term", F.lit("_"))
-    grams = F.flatten(F.array(*[F.transform(
-        F.filter(F.sequence(F.lit(1), F.length(marked)), lambda i, n=n: i + n - 1 <= F.length(marked)),
-        lambda i, n=n: F.substring(marked, i, F.lit(n))) for n in range(1, LONGEST_GRAM + 1)]))
+
+    def pieces(n: int) -> Column:
+        """All runs of ``n`` characters; none if the word is shorter."""
+        starts = F.slice(F.sequence(F.lit(1), F.length(marked)), F.lit(1), F.greatest(F.length(marked) - (n - 1), F.lit(0)))
+        return F.transform(starts, lambda i: F.substring(marked, i, F.lit(n)))
+
+    grams = F.flatten(F.array(*[pieces(n) for n in range(1, LONGEST_GRAM + 1)]))
     grams = words.select("lang", "count", F.explode(grams).alias("term")).groupBy("term", "lang").agg(
         F.sum("count").alias("count"))
 

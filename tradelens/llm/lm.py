@@ -209,7 +209,7 @@ def score_documents(docs: DataFrame, learn: Column, text_col: str = "text") -> D
                 rare, spelled = counts == 0, own < FIRST_WORD
                 base = np.bincount(row[~rare], known.base(counts[~rare]), n) + known.base(known.ends)
                 inner = spelled & ~rare
-                score = np.bincount(row[inner], known.within_shape(counts[inner], shapes[inner]), n)
+                score = np.bincount(row[inner], known.within_shape(counts[inner], shapes[inner]), n).astype(np.float64)
                 sums.append((base, score, np.bincount(row[~rare], minlength=n) + (known.ends > 0)))
                 sequence, ends = known.sequences(own, first)
                 symbols.append(sequence), lengths.append(np.diff(ends))
