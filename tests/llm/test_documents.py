@@ -35,6 +35,9 @@ def docs(spark):
              " ".join(parts[:150] + ["changed"] + parts[151:]), " ".join(parts[:-4]), " ".join(parts[200:]),
              " ".join(parts[100:] + parts[:100]), "a b c d e", "A B\nC\x0bD E", "a b c d e f", "é è É ü " * 30,
              PROSE + " " + " ".join(f"tail{i}" for i in range(3000)), "repeat this line\n" * 40, "x" * 5000, "** %% || " * 50]
+    # The last is near to both others, which aren't near to each other.
+    chain = [f"c{i}" for i in range(200)]
+    texts += [" ".join(["new"] * 12 + chain[12:]), " ".join(chain[:-12] + ["other"] * 12), " ".join(chain)]
     rows = [(i * 3, t, ["en", "fr", None][i % 3], ["a", "a", None, "b"][i % 4], "clash") for i, t in enumerate(texts)]
     return spark.createDataFrame([*rows, (None, PROSE, "en", "a", None)], SCHEMA).repartition(3).cache()
 

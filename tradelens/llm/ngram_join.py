@@ -33,7 +33,7 @@ from tradelens.llm.work import connected, saved
 
 SPARE_PARTS = 8
 CLASS_GROWTH = 1.5
-CHUNK_SHINGLES = 2_000_000
+CHUNK_SHINGLES = 250_000
 _U = np.uint64
 
 
@@ -225,13 +225,14 @@ def tree_overlaps(stored: list[np.ndarray], probes: list[np.ndarray], percent: i
 def _join_cell(percent: int):
     def run(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
         """Links of one block, or between two chunks of a large one: for each
-        document the copies it is linked to, and the smallest id it is linked to."""
+        document the copies it is linked to, and the smallest id that links of
+        this task lead to."""
         _, left, right = key
         ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
         sets = [np.frombuffer(x, dtype=_U) for x in cell["shingles"]]
         a = np.flatnonzero(cell["chunk"] == left)
         b = np.flatnonzero(cell["chunk"] == right)
-        links, low = np.zeros(len(ids), dtype=np.int64), ids.copy()
+        links, group = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
         keep_a, keep_b = _can_link([sets[i] for i in a], [sets[i] for i in b], percent, left == right)
         a, b = a[keep_a], b[keep_b]
         if len(a) and len(b):
@@ -239,10 +240,12 @@ def _join_cell(percent: int):
                 i, found = a[i], b[found]
                 found = found[found != i]
                 links[i] += copies[found].sum()
-                low[i] = min(low[i], ids[found].min(initial=low[i]))
+                joined = np.unique(group[np.append(found, i)])
+                if len(joined) > 1:
+                    group[np.isin(group, joined)] = joined[0]
                 if left != right:
                     links[found] += copies[i]
-                    low[found] = np.minimum(low[found], ids[i])
+        low = pd.Series(ids).groupby(group).transform("min").to_numpy()
         return pd.DataFrame({"id": ids, "low": low, "links": links})[links > 0]
     return run
 
