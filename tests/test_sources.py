@@ -80,3 +80,25 @@ def test_command_line_runs_a_job(sf001, tmp_path):
     assert done.returncode == 0, done.stderr[-2000:]
     import glob
     assert glob.glob(f"{out}/*.parquet")
+
+
+def test_line_files_keep_their_order_across_splits(spark, sf001, tmp_path):
+    from tradelens.plans.pairs import deduplicated_pairs, match_line_files
+    from tradelens.sources.lines import read_line_files
+    table = spark.read.parquet(f"{sf001}/trade_lines.parquet").dropDuplicates(["file_name", "line_no"])
+    rows = table.orderBy("file_name", "line_no").collect()
+    texts: dict[str, list[str]] = {}
+    for r in rows:
+        texts.setdefault(r.file_name, []).append(r.line)
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("".join(f"{x}\n" for x in lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        read = read_line_files(spark, str(tmp_path))
+        got = {(r.file_name, r.line_no): r.line for r in read.collect()}
+        assert got == {(name, i): x.removeprefix("\ufeff") for name, lines in texts.items() for i, x in enumerate(lines)}
+        pairs, want = match_line_files(spark, str(tmp_path), "deduplicated"), deduplicated_pairs(table)
+        assert pairs.exceptAll(want).count() == want.exceptAll(pairs).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -125,10 +125,12 @@ def country_graph(exporters: DataFrame, importers: DataFrame) -> tuple[DataFrame
     """
     e = exporters.select(*KEY, "country").distinct()
     i = importers.select(*KEY, "country").distinct()
-    linked = match_partners(e, i)
+    checkpoint_root(e.sparkSession)
+    # Written once: both results and all ranking steps read these few rows.
+    linked = (match_partners(e, i).groupBy("export_country", "import_country")
+              .agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint())
     edges = (linked.filter(~F.col("export_country").eqNullSafe(F.col("import_country")))
-             .groupBy(F.col("export_country").alias("src"), F.col("import_country").alias("dst"))
-             .agg(F.count(F.lit(1)).cast("double").alias("w")))
+             .select(F.col("export_country").alias("src"), F.col("import_country").alias("dst"), "w"))
     nodes = (linked.select(F.col("export_country").alias("country"))
              .unionByName(linked.select(F.col("import_country").alias("country")))
              .distinct())

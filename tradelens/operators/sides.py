@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens import KEY
 from tradelens.functions import (
     all_digits,
     float_weight,
@@ -118,9 +119,13 @@ def stored_exporters(store: DataFrame) -> DataFrame:
     """Complete 'Export' rows of the export table, keyed from ``row_key``.
 
     comm_code and year are the first two hyphen-separated parts of the key;
-    any suffix counts.
+    any suffix counts.  A table written by the load job has these columns
+    already, and is taken as it is.
     """
     c = F.col
+    if "info" not in store.columns:
+        return (store.select(*KEY, "flow", "country", "weight").dropna()
+                .filter(c("flow") == "Export").drop("flow"))
     parts = F.split(c("row_key"), "-", -1)
     return (store
             .filter((c("info.flow") == "Export") & c("info.country").isNotNull()

@@ -214,35 +214,25 @@ def pairing_triples(exporters: DataFrame, importers: DataFrame,
     return match_partners(e, i, strategy)
 
 
-def new_partners_by_year(triples: DataFrame) -> DataFrame:
+def first_pairing_year(exporters: DataFrame, importers: DataFrame) -> int | None:
+    """The smallest year of any pair, from the groups that have both sides."""
+    both = exporters.select(*KEY).distinct().join(importers.select(*KEY), list(KEY), "left_semi")
+    return both.agg(F.min("year")).first()[0]
+
+
+def new_partners_by_year(triples: DataFrame, first_year: int | None) -> DataFrame:
     """Triples that pair in a year but not in the year before.
 
-    Years at the smallest year of the pairs are left out, since nothing is
-    known before them; ``first_seen`` marks a triple's first year at all.
+    ``first_year`` is the smallest year of the pairs; its triples are left out,
+    since nothing is known before them.  ``first_seen`` marks a triple's first
+    year at all.  NULL country texts compare equal.
     """
-    t = triples.select("comm_code", "year", "export_country", "import_country")
     tk = ["comm_code", "export_country", "import_country"]
-    lo = t.agg(F.min("year")).collect()[0][0]
-    if lo is None:
-        return t.withColumn("first_seen", F.lit(True)).limit(0)
-    prev = t.select(*[F.col(c).alias(f"_p_{c}") for c in tk],
-                    (F.col("year") + 1).alias("_p_year"))
-    # Country texts may be NULL; NULLs compare equal, as in the grouping.
-    same = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in tk + ["year"]]
-    fresh = t.filter(F.col("year") > lo).join(prev, _all(same), "left_anti")
-    first = t.groupBy(*tk).agg(F.min("year").alias("_first")).select(
-        *[F.col(c).alias(f"_f_{c}") for c in tk], "_first")
-    on_first = [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in tk]
-    return (fresh.join(first, _all(on_first), "inner")
-            .select("comm_code", "year", "export_country", "import_country",
-                    (F.col("year") == F.col("_first")).alias("first_seen")))
-
-
-def _all(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+    before = F.lag("year").over(Window.partitionBy(*tk).orderBy("year"))
+    return (triples.select("comm_code", "year", "export_country", "import_country", before.alias("_before"))
+            .filter((F.col("year") > F.lit(first_year).cast("int"))
+                    & F.coalesce(F.col("_before") < F.col("year") - 1, F.lit(True)))
+            .withColumn("first_seen", F.col("_before").isNull()).drop("_before"))
 
 
 def partner_persistence(triples: DataFrame, min_years: int = 5) -> DataFrame:
@@ -285,6 +275,16 @@ def heaviest_pairs(exporters: DataFrame, importers: DataFrame, n: int,
     return match_partners(partnered, heavy_importers, strategy)
 
 
+def leading_groups(exporters: DataFrame, importers: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """Keys of the first groups in ``order`` that together yield ``n`` pairs or
+    more: at most n rows, since each of them yields a pair."""
+    first = (side_counts(exporters, importers, joinable_only=True).filter(F.col("pairs") > 0)
+             .orderBy(*order).limit(n))
+    earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (first.withColumn("_before", F.coalesce(F.sum("pairs").over(earlier), F.lit(0)))
+            .filter(F.col("_before") < n).select(*KEY))
+
+
 def salt_plan(exporters: DataFrame, importers: DataFrame, m: int) -> DataFrame:
     """Per key that yields pairs: the fewest parts of each side, given those
     of the other, that keep every cell of parts at ``m`` pairs or fewer.

@@ -9,7 +9,7 @@ rules have an order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 N_FIELDS = 10
@@ -37,3 +37,23 @@ def parse_trade_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "l
     return (lines
             .select(*keep, split_line(F.col("line")).alias("_parts"))
             .select(*keep, F.inline(F.array(fields))))
+
+
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered text files as (file_name, line_no, line), lines counted from 0.
+
+    A large file is read in splits.  Lines are counted inside each split, and a
+    line's number adds the lines of the splits before its own, so no task has to
+    see a whole file.  Only a line feed ends a line; carriage returns stay, and a
+    byte-order mark that begins a file is dropped.
+    """
+    split = ["_file", "_start"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"), F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_at"))
+    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = lines.groupBy(*split).count().select(*split, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(*split).orderBy("_at")) - 1
+    return (lines.withColumn("_inside", inside).join(before, split)
+            .select("file_name", (F.col("_before") + F.col("_inside")).alias("line_no"), "line"))
