@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.language import UNKNOWN, identify_language, learn_languages
-from tradelens.llm.mixing import in_mixed_order
+from tradelens.llm.mixing import in_mixed_order, mix_sources
 from tradelens.llm.ngram_join import keep_first_of_each_class
 from tradelens.llm.packing import pack_documents
 from tradelens.llm.quality import good_documents
@@ -48,8 +48,10 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents as pieces of training sequences."""
-    return pack_documents(docs, vocabulary_path())
+    """All documents as pieces of training sequences, numbered in the order of
+    the mixed stream.  A table keeps no order, so places are worked out again."""
+    mixed = mix_sources(docs).select("row.doc_id", "row.text", "place")
+    return pack_documents(mixed, vocabulary_path(), place=F.col("place"))
 
 
 STAGES = [

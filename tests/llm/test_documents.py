@@ -12,6 +12,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tradelens.llm import lm, ngram_join, packing
 from tradelens.llm.language import identify_language, learn_languages
 from tradelens.llm.licenses import scan_licences, word_rarity
@@ -131,6 +132,24 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack_documents(empty, ranks).count() == 0
 
 
+def test_packed_sequences_follow_the_mixed_stream(spark, monkeypatch):
+    monkeypatch.setattr(packing, "STRETCH", 20)
+    # Both sources have about the same size, so half of any stretch is from each.
+    rows = [(i, " a" * 900, "long") for i in range(100)] + [(1000 + i, " b" * 90, "short") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = corpus_pipeline.packing(spark, corpus_pipeline.source_mix(spark, docs, ""), "").collect()
+    assert Counter(r.doc_id for r in got) == Counter(r[0] for r in rows)
+    ids = sorted({r.sequence_id for r in got})
+    for i in range(0, len(ids) - 40, 40):
+        own = [r for r in got if ids[i] <= r.sequence_id < ids[i + 40]]
+        share = sum(r.length for r in own if r.doc_id < 1000) / sum(r.length for r in own)
+        assert 0.3 < share < 0.7
+    places = Counter()
+    for r in got:
+        places[r.sequence_id] += r.length
+    assert max(places.values()) <= 1024 and len(ids) < 1.1 * sum(places.values()) / 1024 + 1
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     en, fr = "the cat sat on this mat with their hats".split(), "le chat est sur cette table avec des chapeaux".split()
     rows = [(i, " ".join((en if i % 2 else fr)[j * i % 9] for j in range(1, 9)), "en" if i % 2 else "fr") for i in range(60)]

@@ -70,9 +70,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     The table of that cycle has CYCLE rows, or four per source if those are more.
 
     Returns the columns of ``docs`` in a struct ``row``, and ``block``,
-    ``release``, ``deadline`` and ``slot``, all counted from 0 in blocks, and
-    ``start``, the bytes of the source before the row.  Every row is placed
-    once.  When a source runs out, the others go on in their proportions.
+    ``release``, ``deadline`` and ``slot``, all counted from 0 in blocks,
+    ``start``, the bytes of the source before the row, and ``place``, a whole
+    number that orders the stream.  Every row is placed once.  When a source runs out, the others go on in their proportions.
     Without ``weights``, or for sources they don't name, weights are tempered
     shares of the bytes.  A null text has no bytes but is placed; a null source
     is a source of its own; repeated rows are placed one by one.
@@ -96,10 +96,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     at = F.expr("block div units") * sum(units.values())
     rows = rows.join(F.broadcast(cycle.drop("units")), F.col("source").eqNullSafe(F.col("src"))
                      & (F.expr("block % units") == F.col("nth")))
-    return rows.select("row", "block", *[(F.col(f"{c}0") + at).alias(c) for c in ("release", "deadline", "slot")],
+    rows = rows.select("row", "block", *[(F.col(f"{c}0") + at).alias(c) for c in ("release", "deadline", "slot")],
                        "start")
+    return rows.withColumn("place", F.expr(f"slot * {block_bytes} + start % {block_bytes}"))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None, **options) -> DataFrame:
     """The rows of ``docs``, sorted into the order of the mixed stream."""
-    return mix_sources(docs, weights, **options).orderBy("slot", "start").select("row.*")
+    return mix_sources(docs, weights, **options).orderBy("place").select("row.*")

@@ -9,14 +9,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.work import saved
+from tradelens.llm.work import running_total, saved, slice_bits
 
 LENGTH = 1024
 END_ID = 2
 PIECES_PER_GROUP = 100_000
+# Of a stream, stretches of so many sequences are packed at a time.
+STRETCH = 1000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -43,8 +45,8 @@ def _cut(ranks: bytes, length: int):
             at, piece, start, size, crc = np.array(rows, dtype=np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at)), pa.array(piece.astype(np.int32)),
-                 *map(pa.array, (start, size, crc))],
-                names=["id", "piece", "start", "length", "ids_crc32"])
+                 *map(pa.array, (start, size, crc)), batch.column(2).take(pa.array(at))],
+                names=["id", "piece", "start", "length", "ids_crc32", "place"])
     return run
 
 
@@ -87,8 +89,32 @@ def _pack(length: int):
     return run
 
 
+def _pack_stretch(length: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        """Sequences are numbered by where their largest piece stands in the stream."""
+        group = group.sort_values("before")
+        sequence, offset = sum_of_squares_packing(group["length"].to_numpy(), length)
+        largest = np.flatnonzero(offset == 0)
+        number = np.empty(len(largest), np.int64)
+        number[sequence[largest]] = np.arange(len(largest))
+        return group.assign(sequence_id=group["part"].to_numpy() << 32 | number[sequence],
+                            offset=offset).drop(columns=["part", "before"])
+    return run
+
+
+def _packed_in_order(pieces: DataFrame, length: int, columns: str) -> DataFrame:
+    """Pack each stretch of the stream on its own."""
+    rows, last = pieces.agg(F.count("*"), F.max("place")).first()
+    spread = (F.col("place") / F.lit(float((last or 0) + 1)) * F.lit(2.0 ** 62)).cast("long")
+    placed = running_total(pieces.withColumn("spread", spread), [], "spread",
+                           [F.col(c) for c in ("place", "id", "piece", "ids_crc32")], {"before": "length"}, slice_bits(rows))
+    return (placed.withColumn("part", F.expr(f"before div {STRETCH * length}"))
+            .select("id", "piece", "start", "length", "ids_crc32", "part", "before")
+            .groupBy("part").applyInPandas(_pack_stretch(length), columns + ", sequence_id long, offset long"))
+
+
 def pack_documents(docs: DataFrame, ranks_path: str, length: int = LENGTH, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", place: Column | None = None) -> DataFrame:
     """Tokenise every row of ``docs`` and pack it into sequences of ``length`` tokens.
 
     ``ranks_path`` names the vocabulary's rank file, readable by Spark.  Each
@@ -96,6 +122,10 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = LENGTH, id_co
     fill a sequence each, after a shorter first one; the shorter pieces are
     packed in groups of about PIECES_PER_GROUP, a task each.
 
+    With ``place``, a whole number from 0 on that says where a row stands in a
+    stream, sequence ids follow the stream: stretches of about STRETCH
+    sequences are packed one by one, so no piece leaves its stretch.
+
     Returns (id, piece, start, length, ids_crc32, sequence_id, offset) per
     piece.  A null or empty text is one piece, the end id.  Repeated rows and
     rows without an id are packed like any other.
@@ -103,8 +133,13 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = LENGTH, id_co
     spark = docs.sparkSession
     ranks = bytes(spark.read.format("binaryFile").load(ranks_path).select("content").first()[0])
     columns = "id long, piece int, start long, length long, ids_crc32 long"
-    pieces = saved(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-                   .mapInArrow(_cut(ranks, length), columns), "pieces")
+    at = F.lit(0) if place is None else place
+    pieces = saved(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                               at.cast("long").alias("place"))
+                   .mapInArrow(_cut(ranks, length), columns + ", place long"), "pieces")
+    if place is not None:
+        return _packed_in_order(pieces, length, columns).withColumnRenamed("id", id_col)
+    pieces = pieces.drop("place")
     number = F.monotonically_increasing_id()
     full = (pieces.where(F.col("length") == length)
             .select("*", (number * 2 + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
