@@ -21,6 +21,8 @@ from tradelens.sources.tables import read_table
 
 # A language guess below this probability rejects the document.
 MIN_LANGUAGE_SCORE = 0.5
+# So does a share of known words below this part of what is usual in the language.
+MIN_LANGUAGE_FIT = 0.5
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Documents in a language that the corpus labels, told with some certainty;
     missing labels are filled in."""
     found = identify_language(docs, learn_languages(docs)).where(
-        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+        (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+        & (F.col("fit") >= MIN_LANGUAGE_FIT))
     return found.select(*[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else f"row.{c}"
                           for c in docs.columns])
 

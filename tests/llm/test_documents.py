@@ -162,6 +162,19 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert learn_languages(empty).predict("word") == ("und", 0.0)
 
 
+def test_texts_in_unlearned_languages_are_rejected(spark):
+    en = "the cat sat on this mat with their hats and then went to sleep in a warm room near our old house".split()
+    fr = "le chat est sur cette table avec des chapeaux et puis il va dormir dans une chambre chaude de la maison".split()
+    rows = [(i, " ".join((en if i % 2 else fr)[j * (i % 5 + 1) % 21] for j in range(12)), "en" if i % 2 else "fr")
+            for i in range(60)]
+    finnish = "suomen kesä on lyhyt mutta valoisa ja ihmiset viettävät paljon aikaa järvien rannoilla uiden"
+    rows += [(100, finnish, None), (101, finnish + " ja saunoen", "en"), (102, "the old cat went to sleep", None),
+             (103, "le chat va dormir", None), (104, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.language_id(spark, docs, "").collect()}
+    assert got == {**{r[0]: r[2] for r in rows[:60]}, 102: "en", 103: "fr"}
+
+
 def test_licence_notices(spark, empty):
     rows = [(1, "x. Under the MIT License, under the MIT-licence; under the mit license"), (2, None), (3, "no licence"),
             (4, "This is licensed under the GNU General Public License."), (5, "Apache License, Version 2.0 and CC BY-NC"),

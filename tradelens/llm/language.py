@@ -30,6 +30,9 @@ class LanguageModel:
         for n in range(1, LONGEST_GRAM + 1):
             self.grams.append(self._frequencies({g: c for g, c in grams.items() if len(g) == n}))
         self.seen: dict[str, np.ndarray] = {}
+        table = np.array(list(words.values()), dtype=np.float64).reshape(len(words), len(languages))
+        # Share of a language's words that it has more than once: what another text of it would find known.
+        self.usual = (table * (table > 1)).sum(axis=0) / np.maximum(table.sum(axis=0), 1)
 
     def _frequencies(self, counts: dict[str, list[int]]) -> dict[str, np.ndarray]:
         if not counts:
@@ -59,12 +62,22 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Likeliest language of a text and its probability among those known."""
+        return self.judge(text)[:2]
+
+    def judge(self, text: str | None) -> tuple[str, float, float]:
+        """Likeliest language, its probability among those known, and how well
+        the text fits it: the share of known words, relative to what is usual
+        in that language.  A word is known if the language has it more often
+        than the text itself, so a text can't vouch for its own words."""
         counts = Counter(_WORD.findall((text or "").lower()))
         if not counts or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         scores = np.fromiter(counts.values(), np.float64, len(counts)) @ np.stack([self.word(w) for w in counts])
         best = int(np.argmax(scores))
-        return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+        table = self.counts[0]
+        known = sum(n for w, n in counts.items() if w in table and table[w][best] > n) / counts.total()
+        fit = min(1.0, known / self.usual[best]) if self.usual[best] else 0.0
+        return self.languages[best], float(1 / np.exp(scores - scores[best]).sum()), float(fit)
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -102,22 +115,25 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` in a struct ``row``, with ``lang_pred`` and ``score`` (0 to 1).
+    """``docs`` in a struct ``row``, with ``lang_pred``, ``score`` and ``fit`` (0 to 1).
 
-    A null text or one without letters is ``und`` with score 0.
+    ``score`` compares the known languages with each other; a text in none of
+    them has a low ``fit``.  A null text or one without letters is ``und`` with
+    0 for both.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, *model.counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predict = LanguageModel(*shared.value).predict
+        judge = LanguageModel(*shared.value).judge
         for batch in batches:
-            found = [predict(x.as_py()) for x in batch.column("text")]
+            found = [judge(x.as_py()) for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array([x for x, _ in found], pa.string()),
-                 pa.array([x for _, x in found], pa.float64())], names=["row", "lang_pred", "score"])
+                [batch.column("row"), pa.array([x for x, _, _ in found], pa.string()),
+                 pa.array([x for _, x, _ in found], pa.float64()), pa.array([x for _, _, x in found], pa.float64())],
+                names=["row", "lang_pred", "score", "fit"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit")).schema
     return rows.mapInArrow(run, schema)
 
 
