@@ -73,6 +73,21 @@ def test_near_duplicates_equal_brute_force(docs, monkeypatch, size, percent, chu
         assert kept.columns == docs.columns
 
 
+def test_repeated_rows_keep_their_links(spark):
+    rows = []
+    for k, size in enumerate((12, 25, 50, 100, 200)):
+        for n in range(10):
+            base, words = 1000 * k + 10 * n, [f"w{k}-{n}-{i}" for i in range(size + 3)]
+            rows += [(base + 1, " ".join(words))] * (5 if size > 100 else 2) + [(base + 2, " ".join([*words, "more"]))]
+            # The smallest id has one signature of the repeated row at most.
+            rows += [(base, " ".join([*words[:size // 2], *(f"x{k}-{n}-{i}" for i in range(size))]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = ngram_join.ngram_jaccard_join(docs).collect()
+    assert len(got) == len(rows)
+    assert {(r.doc_id, r.component_id, r.n_links) for r in got} == {
+        (i, i if i % 10 == 0 else i - i % 10 + 1, int(i % 10 > 0)) for i, _ in rows}
+
+
 def test_schedule_is_never_a_block_off():
     units = whole_units({"a": 0.5, "b": 0.3, None: 0.15, "c": 0.05}, 200)
     done: Counter = Counter()

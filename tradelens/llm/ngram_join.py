@@ -228,6 +228,8 @@ def _join_cell(percent: int):
         document the copies it is linked to, and the smallest id that links of
         this task lead to."""
         _, left, right = key
+        if cell["id"].duplicated().any():
+            cell = cell.drop_duplicates(["id", "shingles"])
         ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
         sets = [np.frombuffer(x, dtype=_U) for x in cell["shingles"]]
         a = np.flatnonzero(cell["chunk"] == left)
@@ -238,7 +240,7 @@ def _join_cell(percent: int):
         if len(a) and len(b):
             for i, found in tree_overlaps([sets[i] for i in a], [sets[i] for i in b], percent):
                 i, found = a[i], b[found]
-                found = found[found != i]
+                found = found[ids[found] != ids[i]]
                 links[i] += copies[found].sum()
                 joined = np.unique(group[np.append(found, i)])
                 if len(joined) > 1:
@@ -278,12 +280,15 @@ def ngram_jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = text.where("id is not null")
     prints = ["n_shingles", "print_a", "print_b"]
     same = (rows.where("id is not null and n_shingles > 0").groupBy(*prints)
-            .agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
+            .agg(F.min("id").alias("first_id"), F.count_distinct("id").alias("copies")))
     same = saved(same, "same-sets")
     near = saved(text.mapInArrow(_part_keys(words, percent), "key long, id long, to long, n long")
                  .repartition("key").mapInArrow(_shared_keys, "a long, b long, n long")
-                 .groupBy("a", "b").agg(F.sum("n").alias("n")), "shared-parts")
-    likely = saved(near.groupBy("a").agg(F.sum("n").alias("spare")).where("spare >= 0").select("a"), "likely")
+                 .groupBy("a", "b").agg(F.sum(F.greatest("n", F.lit(0))).alias("n"),
+                                        F.max(F.when(F.col("n") < 0, F.col("n"))).alias("need")), "shared-parts")
+    # A repeated id needs the signatures of one of its rows only.
+    likely = saved(near.groupBy("a").agg((F.sum("n") + F.max("need")).alias("spare")).where("spare >= 0").select("a"),
+                   "likely")
     blocks = connected(near.join(likely, "a"))
     blocks = likely.join(blocks, likely["a"] == blocks["node"], "left").select(
         F.col("a").alias("id"), F.coalesce("component", "a").alias("block"))
