@@ -88,6 +88,14 @@ def test_repeated_rows_keep_their_links(spark):
         (i, i if i % 10 == 0 else i - i % 10 + 1, int(i % 10 > 0)) for i, _ in rows}
 
 
+def test_one_row_of_a_repeated_id_stays(spark):
+    rows = [(1, PROSE, "b"), (1, PROSE, "a"), (1, PROSE + " end", "c"), (2, PROSE, "a"), (3, "one two", "x"), (3, "one two", "x"),
+            (4, " ", "x"), (4, None, "x"), (5, "", "x"), (5, "other words", "x"), (None, PROSE, "x"), (None, PROSE, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = ngram_join.keep_first_of_each_class(docs)
+    assert Counter(map(tuple, got.collect())) == Counter([rows[2], rows[4], *rows[6:]])
+
+
 def test_schedule_is_never_a_block_off():
     units = whole_units({"a": 0.5, "b": 0.3, None: 0.15, "c": 0.05}, 200)
     done: Counter = Counter()

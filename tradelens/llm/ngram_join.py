@@ -322,7 +322,16 @@ def ngram_jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def keep_first_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: of each class only the row with the
-    smallest id stays.  Documents without words, and rows without an id, stay."""
-    classes = ngram_jaccard_join(docs, id_col, text_col, words, percent)
+    smallest id stays.  Of several rows with that id it is the first by their
+    JSON text.  Documents without words, and rows without an id, stay."""
+    classes = saved(ngram_jaccard_join(docs, id_col, text_col, words, percent), "classes")
     gone = classes.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti")
+    again = (classes.where(F.col("n_shingles") > 0).where(F.col("component_id") == F.col(id_col))
+             .groupBy(id_col).count().where("count > 1").select(id_col))
+    has_words = F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    repeated = docs.where(has_words).join(again, id_col, "left_semi").select(*docs.columns)
+    first = repeated.groupBy(id_col).agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")).select("row.*")
+    # Only rows with words are left out here, so those without stay.
+    left_out = gone.withColumn("worded", F.lit(False)).union(gone.union(again).withColumn("worded", F.lit(True)))
+    kept = docs.withColumn("worded", has_words).join(left_out, [id_col, "worded"], "left_anti").select(*docs.columns)
+    return kept.unionByName(first)
