@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,6 +242,23 @@ def test_word_scores_equal_brute_force(docs, monkeypatch, held):
     assert len(got) == docs.count()
 
 
+def test_every_token_trains_the_recurrent_model(spark):
+    lengths = [1, 2, 31, 32, 33, 64, 65, 200]
+    ends = np.append(0, np.cumsum(lengths))
+    found = np.concatenate([lm.training_windows(np.arange(ends[-1]), ends, turn).ravel() for turn in range(lm.ROUNDS)])
+    assert sorted(found[found >= 0]) == list(range(ends[-1]))
+    assert lm.training_windows(np.zeros(0, np.int64), np.zeros(1, np.int64), 0).shape == (0, lm.WINDOW)
+
+
+def test_short_texts_train_the_recurrent_model(spark):
+    # Each word follows from the one before, which word counts alone don't show.
+    docs = spark.createDataFrame([(i, ["red apple", "blue sky"][i // 2 % 2] + " now" * (i % 2)) for i in range(4000)]
+                                 + [(-1, "red apple"), (-2, "red sky")], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in lm.score_documents(docs, F.col("doc_id") >= 0).where("row.doc_id < 0")
+           .select("row.doc_id", "base_score", "score").collect()}
+    assert abs(got[-1].base_score - got[-2].base_score) < 0.01 and got[-1].score > got[-2].score + 0.1
+
+
 def test_scores_without_texts_to_learn_from(docs, empty):
     assert {r.n_known for r in lm.score_documents(docs, F.lit(False)).collect()} == {0}
     assert lm.score_documents(empty, F.lit(True)).count() == 0

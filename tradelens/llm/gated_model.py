@@ -10,6 +10,7 @@ STATE = 16
 CLASSES = 32
 SYMBOLS = CLASSES * CLASSES
 WINDOW = 32
+PADDING = -1
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -103,16 +104,18 @@ def log_likelihood(p: dict[str, np.ndarray], symbols: np.ndarray, ends: np.ndarr
 
 
 def gradients(p: dict[str, np.ndarray], symbols: np.ndarray, start: int) -> tuple[dict[str, np.ndarray], float]:
-    """Gradients and mean loss over windows (steps x texts), each from a fresh state."""
+    """Gradients and mean loss over windows (steps x texts), each from a fresh
+    state.  Windows that end early are filled up with PADDING, which counts for nothing."""
     steps, n = symbols.shape
     h = np.zeros((n, STATE), np.float32)
-    past, states, inputs = [], [], np.vstack([np.full((1, n), start), symbols[:-1]])
+    past, states, inputs = [], [], np.vstack([np.full((1, n), start), np.maximum(symbols[:-1], 0)])
     for t in range(steps):
         new, z, r, c = _step(p, inputs[t], h)
         past.append((h, z, r, c))
         states.append(new)
         h = new
-    s, targets = np.concatenate(states), symbols.ravel()
+    live = np.flatnonzero(symbols.ravel() != PADDING)
+    s, targets = np.concatenate(states)[live], symbols.ravel()[live]
     g = {k: np.zeros_like(v) for k, v in p.items()}
     scale = np.float32(1 / len(targets))
     each = np.arange(len(targets))
@@ -131,7 +134,9 @@ def gradients(p: dict[str, np.ndarray], symbols: np.ndarray, start: int) -> tupl
         wrong *= scale
         g["word_out"][k], g["word_bias"][k] = s[own].T @ wrong, wrong.sum(axis=0)
         ds[own] += wrong @ p["word_out"][k].T
-    ds, dh = ds.reshape(steps, n, STATE), np.zeros((n, STATE), np.float32)
+    whole = np.zeros((steps * n, STATE), np.float32)
+    whole[live] = ds
+    ds, dh = whole.reshape(steps, n, STATE), np.zeros((n, STATE), np.float32)
     given = np.empty((steps, n, 3 * STATE), np.float32)
     for t in range(steps - 1, -1, -1):
         h, z, r, c = past[t]

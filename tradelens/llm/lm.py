@@ -11,14 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.gated_model import SYMBOLS, WINDOW, Trainer, log_likelihood, new_parameters
+from tradelens.llm.gated_model import PADDING, SYMBOLS, WINDOW, Trainer, log_likelihood, new_parameters
 from tradelens.llm.words import SHAPES, text_slices, word_hashes, word_shapes, word_starts
 from tradelens.llm.work import saved
 
 # Words whose counts every task holds; the others are looked up by a join.
 HELD_WORDS = 300_000
-# Of each document's windows, every so many-th trains the recurrent model.
-WINDOW_STEP = 8
 TEXTS_PER_STEP = 128
 RATE = 0.01
 ROUNDS = 2
@@ -122,13 +120,28 @@ def _mean(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": [int(group["part"].min()) // MERGED_AT_ONCE], "steps": [total], "weights": [flat.tobytes()]})
 
 
+def training_windows(symbols: np.ndarray, ends: np.ndarray, turn: int) -> np.ndarray:
+    """The windows (a row each) that train in round ``turn``.
+
+    Texts are cut into windows of WINDOW symbols, the last one filled up with
+    PADDING.  Over all rounds every window trains once.  The round depends on
+    the text alone, not on its place among the others.
+    """
+    lengths = np.diff(ends)
+    windows = -(-lengths // WINDOW)
+    number = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+    own = (number + np.repeat(lengths, windows)) % ROUNDS == turn
+    begin = (np.repeat(ends[:-1], windows) + WINDOW * number)[own]
+    at = begin[:, None] + np.arange(WINDOW)
+    return np.where(at < np.repeat(ends[1:], windows)[own][:, None], symbols[np.minimum(at, len(symbols) - 1)], PADDING)
+
+
 def train_recurrent(texts: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
     """Gated recurrent model of the texts' symbols.
 
     In each round every task trains a copy on windows of its own texts, by
     backpropagation within the window, and the copies are averaged in steps of
-    MERGED_AT_ONCE.  Of each text every WINDOW_STEP-th window is used, from a
-    different one on in each round, so the work grows with the corpus.
+    MERGED_AT_ONCE.  The rounds share out the windows, and all of them train.
     """
     spark = texts.sparkSession
     parameters = new_parameters(_symbol_counts(vocabulary))
@@ -145,19 +158,14 @@ def train_recurrent(texts: DataFrame, vocabulary: Vocabulary) -> dict[str, np.nd
                 for _, data, bounds in text_slices(batch.column("text")):
                     *_, symbols, first = known.read(data, bounds)
                     symbols, ends = known.sequences(symbols, first)
-                    windows = np.diff(ends) // WINDOW
-                    # Windows count on through the slice, so short texts take their turn.
-                    number = np.arange(windows.sum())
-                    begin = np.repeat(ends[:-1] - WINDOW * (np.cumsum(windows) - windows), windows) + WINDOW * number
-                    begin = begin[number % WINDOW_STEP == turn * WINDOW_STEP // ROUNDS]
-                    waiting.append(symbols[begin[:, None] + np.arange(WINDOW)])
+                    waiting.append(training_windows(symbols, ends, turn))
                     ready = np.concatenate(waiting)
                     full = len(ready) // TEXTS_PER_STEP * TEXTS_PER_STEP
                     for i in range(0, full, TEXTS_PER_STEP):
                         trainer.learn(ready[i:i + TEXTS_PER_STEP].T, END)
                     waiting = [ready[full:]]
             rest = np.concatenate(waiting) if waiting else np.zeros((0, WINDOW), np.int64)
-            if len(rest) and not trainer.steps:
+            if len(rest):
                 trainer.learn(rest.T, END)
             if trainer.steps:
                 yield pa.RecordBatch.from_arrays(
