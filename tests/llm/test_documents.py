@@ -199,6 +199,13 @@ def test_texts_in_unlearned_languages_are_rejected(spark):
     assert got == {**{r[0]: r[2] for r in rows[:60]}, 102: "en", 103: "fr"}
 
 
+def test_rare_languages_are_learned_from_large_corpora(spark):
+    rows = [(f"the cat number {i} sat here", "en") for i in range(3000)] + [("le chat est sur cette table", "fr")] * 2
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_documents=100)
+    assert model.languages == ["en", "fr"] and model.predict("le chat est sur")[0] == "fr"
+    assert model.counts[0]["le"] == [0, 2] and 50 < model.counts[0]["the"][0] < 200
+
+
 def test_licence_notices(spark, empty):
     rows = [(1, "x. Under the MIT License, under the MIT-licence; under the mit license"), (2, None), (3, "no licence"),
             (4, "This is licensed under the GNU General Public License."), (5, "Apache License, Version 2.0 and CC BY-NC"),

@@ -83,14 +83,21 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     max_documents: int = MAX_DOCUMENTS) -> LanguageModel:
     """Fit a model on the rows of ``docs`` with a language, or on a hashed
-    sample of about ``max_documents`` whole texts if there are more.  It keeps
+    sample of about ``max_documents`` whole texts if there are more.  Languages
+    share the sample evenly; those with fewer texts are taken whole.  It keeps
     the MAX_WORDS most frequent words and MAX_GRAMS most frequent n-grams."""
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null and text is not null")
-    known = labelled.count()
-    if known > max_documents:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * max_documents // known)
-    languages = sorted(r[0] for r in labelled.select("lang").distinct().collect())
+    known = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
+    languages, left, rates = sorted(known), max_documents, {}
+    for i, lang in enumerate(sorted(known, key=lambda x: (known[x], x))):
+        share = min(known[lang], max(1, left // (len(known) - i)))
+        left -= share
+        if share < known[lang]:
+            rates[lang] = -(-1_000_000 * share // known[lang])
+    if rates:
+        rate = F.create_map(*[F.lit(x) for pair in rates.items() for x in pair])[F.col("lang")]
+        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.coalesce(rate, F.lit(1_000_000)))
     words = (labelled.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
                              .alias("term")).groupBy("term", "lang").count())
     marked = F.concat(F.lit("_"), "term", F.lit("_"))
