@@ -235,6 +235,13 @@ def test_quality_counts_and_verdict(docs, empty):
     assert good_documents(docs).columns == docs.columns and good_documents(empty).count() == 0
 
 
+def test_quality_of_texts_in_other_scripts(spark):
+    russian = " ".join(f"слово{i} и дом{i * 7 % 50} на улице{i % 9}" for i in range(60))
+    rows = [(1, russian, "ru"), (2, russian + " конец", None), *((i, PROSE + f" {i}", "en") for i in range(3, 9))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in good_documents(docs).collect()} == set(range(1, 9))
+
+
 @pytest.mark.parametrize("held", [300_000, 5])
 def test_word_scores_equal_brute_force(docs, monkeypatch, held):
     monkeypatch.setattr(lm, "HELD_WORDS", held)

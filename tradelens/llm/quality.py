@@ -89,15 +89,15 @@ def text_statistics(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
 
 def language_profiles(stats: DataFrame) -> dict[str, tuple[list[float], dict[str, float]]]:
-    """For each language of COMMON_WORDS that ``stats`` has, the shares of the
-    character classes and of the common words in all its texts."""
-    known = stats.where(F.col("lang").isin(list(COMMON_WORDS)))
+    """For each language that ``stats`` labels, the shares of the character
+    classes in all its texts, and those of its COMMON_WORDS, if it has a list."""
+    known = stats.where("lang is not null")
     sums = known.groupBy("lang").agg(F.sum("n_words"), *[F.sum(F.get("classes", F.lit(i))) for i in range(len(CLASSES))])
     words = known.select("lang", F.explode("common").alias("c")).groupBy("lang", "c.word").agg(F.sum("c.n")).collect()
     out = {}
     for lang, n, *classes in sums.collect():
         if n:
-            own = set(COMMON_WORDS[lang].split())
+            own = set(COMMON_WORDS.get(lang, "").split())
             out[lang] = ([x / sum(classes) for x in classes], {w: c / n for k, w, c in words if k == lang and w in own})
     return out
 
@@ -119,10 +119,13 @@ def judge_quality(stats: DataFrame, profiles: dict[str, tuple[list[float], dict[
     ``base_failed``: fewer than MIN_WORDS words, or more than
     MAX_REPEATED_PERCENT of them in repeated windows.  The distances are
     Jensen-Shannon distances to the nearest language profile; null for texts
-    too short to judge, and if there are no profiles.  ``kept`` texts pass all.
+    too short to judge, and if there are no profiles.  Words aren't judged if the
+    text's language, or without a label the one nearest by characters, has no
+    common words listed.  ``kept`` texts pass all.
     """
     total = F.aggregate("classes", F.lit(0.0), lambda a, x: a + x)
     chars, words = [], []
+    unlisted = [lang for lang, (_, common) in profiles.items() if not common]
     for classes, common in profiles.values():
         chars.append(_distance(sum((_half(F.get("classes", F.lit(i)) / total, F.lit(q))
                                     for i, q in enumerate(classes)), F.lit(0.0))))
@@ -143,9 +146,14 @@ def judge_quality(stats: DataFrame, profiles: dict[str, tuple[list[float], dict[
     def nearest(found: list[Column], enough: Column) -> Column:
         return F.when(enough, F.array_min(F.array(*found))) if found else F.lit(None).cast("double")
 
+    judged = F.col("n_words") >= MIN_JUDGED_WORDS
+    if unlisted:
+        by_chars = F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(lang).alias("lang"))
+                                         for d, lang in zip(chars, profiles)]))["lang"]
+        judged &= ~F.coalesce("lang", by_chars).isin(unlisted)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (stats.withColumns({"base_failed": failed, "char_distance": nearest(chars, total >= MIN_JUDGED_CHARS),
-                               "word_distance": nearest(words, F.col("n_words") >= MIN_JUDGED_WORDS)})
+                               "word_distance": nearest(words, judged)})
             .withColumn("kept", ~F.col("base_failed")
                         & (F.coalesce("char_distance", F.lit(0.0)) <= MAX_CHAR_DISTANCE)
                         & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)))
