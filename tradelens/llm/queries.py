@@ -15,8 +15,10 @@ from tradelens.llm.neighbours import nearest_neighbours
 from tradelens.llm.ngram_join import ngram_jaccard_join
 from tradelens.llm.packing import pack_documents
 from tradelens.llm.quality import judge_quality, language_profiles, text_statistics
+from tradelens.llm.record_files import write_token_records
 from tradelens.llm.sharding import stratified_shards
 from tradelens.llm.work import saved
+from tradelens.session import new_work_dir
 from tradelens.sources.tables import read_table
 
 
@@ -82,3 +84,9 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = docs.withColumn("held_out", held_out("doc_id", 10)).select("doc_id", "held_out", "text")
     scored = score_documents(rows.select(F.struct("doc_id", "held_out").alias("key"), "text"), ~F.col("key.held_out"))
     return scored.select("row.key.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and checksum of every document in a fresh set of binary record files."""
+    return write_token_records(read_table(spark, data_dir, "documents"),
+                               f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", new_work_dir(spark, "token-records"))

@@ -1,7 +1,8 @@
 """Hashes of the words and word n-grams of whole text columns, in numpy.
 
 Works on Arrow string columns, so no Python object is made per word.  Words
-are runs of bytes other than ASCII white space; A-Z are lower-cased.
+are runs of bytes other than ASCII white space, or other than the given
+``space``; A-Z are lower-cased.
 """
 
 from __future__ import annotations
@@ -30,10 +31,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-_BYTE = mix((np.arange(256, dtype=_U) + _U(1)) * _U(0x9E3779B97F4A7C15))[_FOLD]
+BYTE_VALUES = mix((np.arange(256, dtype=_U) + _U(1)) * _U(0x9E3779B97F4A7C15))
+_BYTE = BYTE_VALUES[_FOLD]
 _BYTE[_SPACE] = 0
 
 
+def folded_values(space: np.ndarray) -> np.ndarray:
+    """What each byte adds to a word's hash, when ``space`` says which bytes part words."""
+    return np.where(space, _U(0), BYTE_VALUES[_FOLD])
+
+
 SHAPES = 62
 _LAST = np.full(256, 30, dtype=np.int64)
 _LAST[97:123] = _LAST[65:91] = np.arange(26)
@@ -42,7 +49,7 @@ _LAST[[ord("."), ord(",")]] = 27, 28
 _LAST[128:] = 29
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, size: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row bounds within them) for runs of whole texts of a
     few MB each; a longer text is a run of its own.  Null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -55,16 +62,16 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + (size or SLICE_BYTES), side="right")) - 1)
         end = min(end, len(texts))
         yield row, data[bounds[row]:bounds[end]], bounds[row:end + 1] - bounds[row]
         row = end
 
 
-def word_starts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_starts(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Where each word begins, and the number of words before each row (one
     more entry than rows)."""
-    space = _SPACE[data]
+    space = space[data]
     before = np.ones(len(data) + 1, dtype=bool)
     before[1:] = space
     before[bounds] = True
@@ -72,8 +79,8 @@ def word_starts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.searchsorted(starts, bounds)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
+    """A 64-bit hash of each word, from ``values`` of its bytes up to the next word."""
     if not len(starts):
         return np.zeros(0, _U)
     place = np.arange(starts[0], len(data))
@@ -81,7 +88,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     powers = np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15, dtype=_U)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    return mix(np.add.reduceat(_BYTE[data[starts[0]:]] * powers[place], starts - starts[0]))
+    return mix(np.add.reduceat(values[data[starts[0]:]] * powers[place], starts - starts[0]))
 
 
 def word_shapes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
