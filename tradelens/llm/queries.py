@@ -14,7 +14,9 @@ from tradelens.llm.mixing import mix_sources
 from tradelens.llm.neighbours import nearest_neighbours
 from tradelens.llm.ngram_join import ngram_jaccard_join
 from tradelens.llm.packing import pack_documents
+from tradelens.llm.phrases import collocations
 from tradelens.llm.quality import judge_quality, language_profiles, text_statistics
+from tradelens.llm.ranking import ranked_search
 from tradelens.llm.record_files import write_token_records
 from tradelens.llm.sharding import stratified_shards
 from tradelens.llm.work import saved
@@ -90,3 +92,13 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place and checksum of every document in a fresh set of binary record files."""
     return write_token_records(read_table(spark, data_dir, "documents"),
                                f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", new_work_dir(spark, "token-records"))
+
+
+def phrase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that are most typical of it."""
+    return collocations(read_table(spark, data_dir, "documents").select("text", "lang"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
