@@ -59,10 +59,9 @@ def crc32c(data: bytes) -> int:
 def test_checksums():
     assert crc32c(b"123456789") == 0xE3069283
     sizes = [9, 4, 5, 63, 64, 65, 128, 1000, 4097]
-    data = np.random.default_rng(3).integers(0, 256, sum(sizes)).astype(np.uint8)
-    bounds = np.append(0, np.cumsum(sizes))
-    got = record_files.masked_checksums(data, bounds).tolist()
-    assert [unmasked(x) for x in got] == [crc32c(data[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
+    draw = np.random.default_rng(3)
+    stretches = [draw.bytes(n) for n in sizes]
+    assert [unmasked(x) for x in record_files.masked_checksums(stretches).tolist()] == [crc32c(x) for x in stretches]
 
 
 def plain_records(path: str) -> list[bytes]:

@@ -17,10 +17,10 @@ from pyspark.sql import SparkSession
 
 from tradelens.llm.words import BYTE_VALUES, text_slices, word_hashes
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 WORDS_AT_ONCE = 5_000
 # Ids of so many words are kept from batch to batch.
-HELD_WORDS = 1_000_000
+HELD_WORDS = 500_000
 SPACE = 32
 # Bytes that begin a character which is certainly not white space.
 _SOLID = np.zeros(256, dtype=bool)

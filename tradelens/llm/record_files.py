@@ -16,6 +16,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,46 +56,56 @@ def _zero_tables() -> list[np.ndarray]:
     return tables
 
 
-_ONE = _byte_table()
 _ZEROS = _zero_tables()
-_TWO = (_moved(_ONE, _ZEROS[0])[None, :] ^ _ONE[:, None]).ravel()
 _BLOCK = 6  # 64 bytes, as a power of two
 
 
-def masked_checksums(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Masked CRC-32C of each stretch of ``data``, four bytes long at least.
+@cache
+def _pair_tables() -> list[np.ndarray]:
+    """What each pair of bytes adds to the state of a block, for each of its places."""
+    one = _byte_table()
+    tables = [(_moved(one, _ZEROS[0])[None, :] ^ one[:, None]).ravel()]
+    for _ in range((1 << _BLOCK) // 2 - 1):
+        tables.append(_moved(tables[-1], _ZEROS[1]))
+    return tables[::-1]
 
-    Stretches are filled up in front to whole blocks of 64 bytes, which changes
-    nothing, and blocks are joined in pairs, all at once.
+
+def masked_checksums(stretches: list[bytes]) -> np.ndarray:
+    """Masked CRC-32C of each of ``stretches``, which are four bytes long at least.
+
+    They are filled up in front to whole blocks of 64 bytes, which changes
+    nothing; the states of all blocks are worked out at once, then joined.
     """
-    size = np.diff(bounds)
+    if not stretches:
+        return np.zeros(0, dtype=np.uint32)
+    width = 1 << _BLOCK
+    zeros = [bytes(i) for i in range(width)]
+    filled = np.frombuffer(bytearray().join(x for s in stretches for x in (zeros[-len(s) % width], s)), dtype=np.uint8)
+    size = np.array([len(x) for x in stretches])
     blocks = -(-size >> _BLOCK)
     ends = np.cumsum(blocks)
-    filled = np.zeros(int(ends[-1]) << _BLOCK if len(ends) else 0, dtype=np.uint8)
-    first = (ends << _BLOCK) - size
-    filled[np.arange(len(data)) + np.repeat(first - bounds[:-1], size)] = data
-    filled[first[:, None] + np.arange(4)] ^= 255
-    state = _TWO[filled.view("<u2")]
-    for level in range(1, _BLOCK):
-        state = _moved(state[::2], _ZEROS[level]) ^ state[1::2]
+    filled[((ends << _BLOCK) - size)[:, None] + np.arange(4)] ^= 255
+    pairs = filled.view("<u2").reshape(-1, width // 2)
+    state = np.zeros(len(pairs), dtype=np.uint32)
+    for place, table in enumerate(_pair_tables()):
+        state ^= table[pairs[:, place]]
     after = np.repeat(ends, blocks) - np.arange(len(state)) - 1
-    for bit in range(int(after.max(initial=0)).bit_length()):
+    for bit in range(int(after.max()).bit_length()):
         behind = (after >> bit) & 1 == 1
         state[behind] = _moved(state[behind], _ZEROS[_BLOCK + bit])
-    state = ~np.bitwise_xor.reduceat(state, ends - blocks) if len(state) else state
+    state = ~np.bitwise_xor.reduceat(state, ends - blocks)
     return ((state >> 15) | (state << 17)) + np.uint32(0xA282EAD8)
 
 
 def _framed(payloads: list[bytes]) -> bytes:
-    lengths = np.array([len(x) for x in payloads], dtype="<u8")
-    checks = masked_checksums(np.frombuffer(b"".join(payloads), np.uint8), np.append(0, np.cumsum(lengths)).astype(np.int64))
-    heads = masked_checksums(lengths.view(np.uint8), np.arange(len(lengths) + 1) * 8)
-    return b"".join(x for payload, head, check in zip(payloads, heads.tolist(), checks.astype("<u4"))
-                    for x in (struct.pack(_HEADER, len(payload), head), payload, check.tobytes()))
+    lengths = [struct.pack("<Q", len(x)) for x in payloads]
+    return b"".join(x for length, head, payload, check in zip(
+        lengths, masked_checksums(lengths).tolist(), payloads, masked_checksums(payloads).tolist())
+        for x in (length, struct.pack("<I", head), payload, struct.pack("<I", check)))
 
 
 # The checksum of no bytes at all is 0, masked like any other.
-EMPTY_RECORD = struct.pack(_HEADER, 0, int(masked_checksums(np.zeros(8, np.uint8), np.array([0, 8]))[0])) + struct.pack("<I", 0xA282EAD8)
+EMPTY_RECORD = struct.pack(_HEADER, 0, int(masked_checksums([bytes(8)])[0])) + struct.pack("<I", 0xA282EAD8)
 
 
 def _blocks(vocabulary: bytes, end_id: int):
