@@ -39,16 +39,19 @@ def parse_trade_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "l
             .select(*keep, F.inline(F.array(fields))))
 
 
-def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+def read_line_files(spark: SparkSession, path: str, any_ending: bool = False) -> DataFrame:
     """Delivered text files as (file_name, line_no, line), lines counted from 0.
 
     A large file is read in splits.  Lines are counted inside each split, and a
     line's number adds the lines of the splits before its own, so no task has to
-    see a whole file.  Only a line feed ends a line; carriage returns stay, and a
-    byte-order mark that begins a file is dropped.
+    see a whole file.  A byte-order mark that begins a file is dropped.
+
+    Only a line feed ends a line, and carriage returns stay.  With
+    ``any_ending`` a carriage return ends a line too, alone or with a line feed.
     """
     split = ["_file", "_start"]
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    reader = spark.read if any_ending else spark.read.option("lineSep", "\n")
+    lines = reader.text(path).select(
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"), F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("_at"))
