@@ -102,3 +102,25 @@ def test_line_files_keep_their_order_across_splits(spark, sf001, tmp_path):
         assert pairs.exceptAll(want).count() == want.exceptAll(pairs).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lines_with_any_ending_across_splits(spark, tmp_path):
+    from tradelens.sources.lines import read_trade_text
+    texts = {"a.txt": "\ufeffhead,er\r\none\r\n\r\ntwo\rthree\nfour \r\r\nlast\n", "b.txt": "\n\nx\r", "c.txt": "no end",
+             "d.txt": "ab\r\n" * 40}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    want = {}
+    for name, text in texts.items():
+        lines = text.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").removesuffix("\n").split("\n")
+        want |= {(name, i): x for i, x in enumerate(lines)}
+    before = {c: spark.conf.get(c) for c in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        # With splits of 3 to 9 bytes every line ending lies on a border once.
+        for size in (3, 4, 5, 7, 9, 1000):
+            for c in before:
+                spark.conf.set(c, f"{size}b")
+            assert {(r.file_name, r.line_no): r.line for r in read_trade_text(spark, str(tmp_path)).collect()} == want, size
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)

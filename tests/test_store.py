@@ -14,6 +14,7 @@ from tradelens.plans import store
 
 CASES = [
     (store.load_export_store, store.EXPORT_TABLE_ROWS_SQL),
+    (store.match_loaded_exports, store.LOADED_PAIRS_SQL),
     (store.get_store_rows, store.STORE_ROWS_FOR_PUT_KEYS_SQL),
     (store.read_store_groups, store.STORE_GROUPS_SQL),
     (store.scan_store_prefix, store.STORE_PREFIX_SCAN_SQL),
@@ -74,3 +75,36 @@ def test_bucketed_store_join_does_not_shuffle_stored_side(spark, sf001):
                         ["comm_code", "year"])
     from tradelens.plans.compare import planned_text
     assert "Exchange hashpartitioning" not in planned_text(joined)
+
+
+def test_loaded_table_is_joined_where_it_lies(spark, sf001, tmp_out):
+    from tradelens.operators import sides
+    from tradelens.operators.matching import match_keyed_table
+    from tradelens.sources import tables
+    name = f"exports_{os.path.basename(tmp_out).replace('-', '_')}"
+    pairs = store.match_loaded_exports(spark, sf001, f"{tmp_out}/exports", name)
+    with pytest.raises(Exception, match="exist"):
+        store.match_loaded_exports(spark, sf001, f"{tmp_out}/exports", name)
+    texts = [r.value for r in spark.read.text(f"{tmp_out}/exports_lines").collect()]
+    some = pairs.where("export_weight = floor(export_weight) and export_weight < 1e7").first()
+    assert len(texts) == pairs.count()
+    assert (f"{some.comm_code}-{some.year}-{some.import_weight}\t{some.export_country}-{some.export_weight}-"
+            f"{some.import_country}-{some.import_weight}") in texts
+    table = spark.table(name).select("row_key", "comm_code", "year", "country", "weight")
+    importers = sides.line_importers(tables.trade_lines(spark, sf001))
+    joined = match_keyed_table(table, importers)
+    assert joined.count() > 0
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning(") == 1 and "Bucketed: true" in plan, plan
+    split = match_keyed_table(table, importers, busy_rows=10)
+    assert split.exceptAll(joined).count() == joined.exceptAll(split).count() == 0
+
+
+def test_bucket_count_stays_with_a_table(spark, tmp_out):
+    from tradelens.streaming import versioned
+    rows = spark.range(100).select("id", F.lit(1).alias("n"))
+    versioned.create_table(spark, tmp_out + "/t", rows, ["id"], buckets=5)
+    versioned.apply_batch(spark, tmp_out + "/t", 1, spark.range(50, 150).select("id", F.lit(2).alias("n")), ["id"],
+                          lambda old, new: old.join(new, "id", "left_anti").unionByName(new), "id long, n int", buckets=9)
+    got = versioned.read_current(spark, tmp_out + "/t", "id long, n int").collect()
+    assert sorted(map(tuple, got)) == [(i, 1 if i < 50 else 2) for i in range(150)]

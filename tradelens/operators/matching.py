@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens import KEY
+from tradelens.session import checkpoint_root
 
 STRATEGIES = ("salted", "merge", "shuffle_hash", "broadcast_imports",
               "broadcast_exports")
@@ -81,6 +82,26 @@ def match_partners(exporters: DataFrame, importers: DataFrame,
     return e.join(i, key, "inner")
 
 
+def match_keyed_table(table: DataFrame, importers: DataFrame, key: Sequence[str] = KEY,
+                      busy_rows: int = 100_000) -> DataFrame:
+    """Pair importers with the rows of a table that is stored in buckets of ``key``.
+
+    Importers are shuffled to the table's buckets; the table is read where it
+    lies.  One key then stays in one task, so keys with more than ``busy_rows``
+    rows on a side are paired by the salted join instead.
+    """
+    key = list(key)
+    checkpoint_root(table.sparkSession)
+    counts = [side.groupBy(*key).count().filter(F.col("count") > busy_rows).select(*key) for side in (table, importers)]
+    busy = counts[0].union(counts[1]).distinct().checkpoint()
+    some = not busy.isEmpty()
+    quiet = importers.join(busy, key, "left_anti") if some else importers
+    pairs = _prefixed(table, "export", key).join(_prefixed(quiet, "import", key).hint("merge"), key)
+    if some:
+        pairs = pairs.unionByName(match_partners(table.join(busy, key, "left_semi"), importers.join(busy, key, "left_semi")))
+    return pairs
+
+
 def _replicated_join(big: DataFrame, small: DataFrame, key: list[str], max_rows: int,
                      small_is_right: bool) -> DataFrame:
     """Join with ``small`` replicated, in chunks of at most ``max_rows`` rows."""

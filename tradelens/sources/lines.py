@@ -60,3 +60,8 @@ def read_line_files(spark: SparkSession, path: str, any_ending: bool = False) ->
     inside = F.row_number().over(Window.partitionBy(*split).orderBy("_at")) - 1
     return (lines.withColumn("_inside", inside).join(before, split)
             .select("file_name", (F.col("_before") + F.col("_inside")).alias("line_no"), "line"))
+
+
+def read_trade_text(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of delivered text files as numbered lines, whatever ends them."""
+    return read_line_files(spark, path, any_ending=True)
