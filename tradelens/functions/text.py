@@ -93,10 +93,21 @@ def double_text(col: Column | str) -> Column:
     """Shortest decimal text that reads back to the same double.
 
     Whole numbers keep '.0'; exponent form with 'E' at 1e7 or above and
-    below 1e-3 (500.0, 1.6777217E7).  Spark's cast of a double to text
-    follows exactly this format.
+    below 1e-3 (500.0, 1.6777217E7).  A cast to text gives this format, but
+    on some Java versions a few doubles get a digit too many (2E23 becomes
+    1.9999999999999998E23), so texts of 17 digits or more are rounded where
+    fewer read back to the same number.
     """
-    return _c(col).cast("string")
+    c = _c(col)
+    text = c.cast("string")
+    shorter = []
+    for digits in (15, 16, 17):
+        rounded = F.format_string(f"%.{digits - 1}e", c)
+        power = F.regexp_extract(rounded, r"e(.*)$", 1).try_cast("int")
+        scientific = F.concat(F.regexp_extract(rounded, r"^(-?\d\.\d+?)0*e", 1), F.lit("E"), power.cast("string"))
+        plain = F.regexp_replace(rounded.try_cast("decimal(38,20)").cast("string"), r"(\.\d+?)0+$", "$1")
+        shorter.append(F.when(rounded.try_cast("double") == c, F.when(power.between(-3, 6), plain).otherwise(scientific)))
+    return F.when(F.length(text) >= 18, F.coalesce(*shorter, text)).otherwise(text)
 
 
 def utc_day(col: Column | str) -> Column:
