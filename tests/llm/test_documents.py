@@ -276,3 +276,41 @@ def test_short_texts_train_the_recurrent_model(spark):
 def test_scores_without_texts_to_learn_from(docs, empty):
     assert {r.n_known for r in lm.score_documents(docs, F.lit(False)).collect()} == {0}
     assert lm.score_documents(empty, F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
+def test_no_link_between_short_texts_is_lost(size, percent):
+    """Every two linked sets share a signature, however few shingles they have."""
+    draw = np.random.default_rng(size)
+    checked = 0
+    for n in range(1, 45):
+        for _ in range(300):
+            left = np.unique(draw.integers(0, 1 << 63, n).astype(np.uint64))
+            gone = int(draw.integers(0, n * (100 - percent) // percent + 1))
+            right = np.sort(np.concatenate([draw.permutation(left)[gone // 2:], draw.integers(0, 1 << 63, gone - gone // 2).astype(np.uint64)]))
+            both = len(np.intersect1d(left, right))
+            if not both or 100 * both < percent * (len(left) + len(right) - both):
+                continue
+            found, row, needed = ngram_join._signatures(np.concatenate([left, right]), np.cumsum([0, len(left), len(right)]), percent)
+            shared = len(np.intersect1d(found[row == 0], found[row == 1]))
+            assert shared >= max(needed), (n, gone)
+            checked += 1
+    assert checked > 5000
+
+
+def test_texts_that_differ_by_one_word_are_linked(spark):
+    rows = [(10 * i + j, " ".join(f"w{i}-{k}" for k in range(10 - j))) for i in range(500) for j in range(2)]
+    got = ngram_join.ngram_jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, i // 10 * 10) for i, _ in rows}
+
+
+def test_duplicates_go_whatever_the_columns_are_called(spark):
+    rows = [(1, PROSE, True, "x"), (2, PROSE, False, "y"), (3, "other words", True, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, worded boolean, component_id string")
+    got = ngram_join.keep_first_of_each_class(docs)
+    assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == [rows[0], rows[2]]
+
+
+def test_characters_are_counted_not_bytes(spark):
+    stats = text_statistics(spark.createDataFrame([("a" * 400 + "中" * 400, None)], "text string, lang string")).first()
+    assert stats.classes[:2] == [400.0, 400.0]

@@ -6,7 +6,9 @@ overlap by ``percent`` per cent of their union or more.
 1. Documents that can be linked are brought together.  Two linked sets differ
    in few shingles, so when both are cut into more parts (by shingle hash)
    than that, some part is the same in both.  Every document gives one
-   signature per part; documents that share one form a block.
+   signature per part; documents that share one form a block.  The few shingles of a
+   short text could all lie in parts that differ, so short texts give pairs of
+   their first shingles in hash order instead, of which linked ones share a pair.
 2. Inside a block, sets are ordered by how common their shingles are and kept
    in a prefix tree.  One walk over the tree serves all documents of the block
    at once: it carries the overlap of each with the path so far, so equal
@@ -31,7 +33,9 @@ from pyspark.sql import functions as F
 from tradelens.llm.words import mix, shingle_sets, text_slices
 from tradelens.llm.work import connected, saved
 
-SPARE_PARTS = 8
+SPARE_PARTS = 12
+# Sets of up to so many shingles are brought together by pairs of shingles.
+SHORT = 24
 CLASS_GROWTH = 1.5
 CHUNK_SHINGLES = 250_000
 _U = np.uint64
@@ -49,6 +53,25 @@ def _size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
     return floors[:-1], (floors[1:] * (100 - percent)) // percent + SPARE_PARTS
 
 
+def _pair_signatures(sets: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the pairs among the first shingles of each short set, and their rows.
+
+    A set of n shingles shares at least percent * n of them with any other that it is
+    linked to, so all but a few lie among both sets' first ones: two at least.
+    """
+    n = np.diff(ends)
+    shared = -(-n * percent // 100)
+    first = np.where((n > 0) & (shared <= SHORT), np.minimum(n - shared + 2, n), 0)
+    single = np.flatnonzero(first == 1)
+    found, rows = [mix(sets[ends[single]])], [single]
+    for j in range(1, int(first.max(initial=0))):
+        row = np.flatnonzero(first > j)
+        for i in range(j):
+            found.append(mix(sets[ends[row] + i] * _U(0xD6E8FEB86659FD93) + sets[ends[row] + j]))
+            rows.append(row)
+    return np.concatenate(found), np.concatenate(rows)
+
+
 def _signatures(sets: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One hash per part and document, the row of each, and for every row how
     many of its hashes a linked document must have as well."""
@@ -56,8 +79,8 @@ def _signatures(sets: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np.nd
     floors, parts = _size_classes(percent, int(n.max(initial=1)))
     own = np.searchsorted(floors, n, side="right") - 1
     lower = np.searchsorted(floors, np.maximum(-(-n * percent // 100), 1), side="right") - 1
-    found, needed = [], np.full(len(n), np.iinfo(np.int64).max)
-    for level, rows in ((own, n > 0), (lower, (n > 0) & (lower != own))):
+    found, needed = [_pair_signatures(sets, ends, percent)], np.full(len(n), np.iinfo(np.int64).max)
+    for level, rows in ((own, n > SHORT), (lower, (n > SHORT) & (lower != own))):
         member = np.repeat(rows, n)
         row, s = np.repeat(np.arange(len(n)), n)[member], sets[member]
         if not len(s):
@@ -68,8 +91,7 @@ def _signatures(sets: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np.nd
         found.append((mix(total + mix(part[cut] * _U(1009) + level[row[cut]].astype(_U))), row[cut]))
         untouched = np.bincount(row[cut], minlength=len(n)) - n * (100 - percent) // percent
         needed[rows] = np.minimum(needed, np.maximum(untouched, 1))[rows]
-    if not found:
-        return np.zeros(0, _U), np.zeros(0, np.int64), needed
+    needed[found[0][1]] = 1
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found]), needed
 
 
@@ -323,15 +345,19 @@ def keep_first_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col:
                              words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: of each class only the row with the
     smallest id stays.  Of several rows with that id it is the first by their
-    JSON text.  Documents without words, and rows without an id, stay."""
-    classes = saved(ngram_jaccard_join(docs, id_col, text_col, words, percent), "classes")
-    gone = classes.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct()
-    again = (classes.where(F.col("n_shingles") > 0).where(F.col("component_id") == F.col(id_col))
-             .groupBy(id_col).count().where("count > 1").select(id_col))
+    JSON text.  Documents without words, and rows without an id, stay.
+
+    Which rows go is worked out from ids alone; the texts are joined with that list once.
+    """
+    classes = ngram_jaccard_join(docs, id_col, text_col, words, percent).where(F.col("n_shingles") > 0)
+    listed = classes.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(
+        (F.min("component_id") < F.first(id_col)).alias("_later"), F.count("*").alias("_rows"))
+    listed = saved(listed.where("_later or _rows > 1"), "repeated-ids")
     has_words = F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    repeated = docs.where(has_words).join(again, id_col, "left_semi").select(*docs.columns)
-    first = repeated.groupBy(id_col).agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")).select("row.*")
-    # Only rows with words are left out here, so those without stay.
-    left_out = gone.withColumn("worded", F.lit(False)).union(gone.union(again).withColumn("worded", F.lit(True)))
-    kept = docs.withColumn("worded", has_words).join(left_out, [id_col, "worded"], "left_anti").select(*docs.columns)
-    return kept.unionByName(first)
+    kept = docs.join(listed, has_words & (F.col(id_col) == F.col("_id")), "left_anti")
+    again = listed.where("not _later")
+    if again.isEmpty():
+        return kept
+    repeated = docs.where(has_words).join(again, F.col(id_col) == F.col("_id"), "left_semi")
+    row = F.struct(*docs.columns)
+    return kept.unionByName(repeated.groupBy(id_col).agg(F.min_by(row, F.to_json(row)).alias("_row")).select("_row.*"))

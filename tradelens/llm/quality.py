@@ -11,8 +11,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.work import saved
-
 # The most common words of each language.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
@@ -74,7 +72,8 @@ def text_statistics(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     rows = rows.select(
         "row", "lang", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), F.length("text").cast("long").alias("chars"),
-        (F.octet_length("text") - F.length("text")).cast("long").alias("wide"), F.length("rest").alias("marks"),
+        F.when(F.octet_length("text") == F.length("text"), 0)
+        .otherwise(F.length(F.regexp_replace("text", r"[\x00-\x7F]+", ""))).cast("long").alias("wide"), F.length("rest").alias("marks"),
         gone("rest", r"[#*$%&|<>]+").alias("n_symbols"), gone("rest", "[A-Z]+").alias("upper"),
         gone("rest", "[0-9]+").alias("digit"),
         bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
@@ -160,6 +159,9 @@ def judge_quality(stats: DataFrame, profiles: dict[str, tuple[list[float], dict[
 
 
 def good_documents(docs: DataFrame, **columns: str) -> DataFrame:
-    """The rows of ``docs`` whose text passes all rules."""
-    stats = saved(text_statistics(docs, **columns), "text-statistics")
+    """The rows of ``docs`` whose text passes all rules.
+
+    Texts are read twice, for the profiles and for the verdict, so that no copy of them is kept.
+    """
+    stats = text_statistics(docs, **columns)
     return judge_quality(stats, language_profiles(stats)).where("kept").select("row.*")
