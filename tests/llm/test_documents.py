@@ -136,8 +136,10 @@ def test_packing_round_trip(docs, empty):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    ranks = f"file://{folder}/byte_bpe_50k.tiktoken"
-    got = packing.pack_documents(docs, ranks, length=64).collect()
+    vocabulary = f"file://{folder}/byte_bpe_50k.json"
+    more = [(-1, "text with <|endoftext|> inside"), (-2, " " * 1_000_000 + "end")]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(more, "doc_id long, text string"))
+    got = packing.pack_documents(docs, vocabulary, length=64).collect()
     want = Counter()
     for r in docs.collect():
         ids = plain.encode(r.text or "", add_special_tokens=False).ids + [2]
@@ -153,7 +155,7 @@ def test_packing_round_trip(docs, empty):
         assert [a for a, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
         assert sum(n for _, n in own) <= 64
     assert len(places) <= math.ceil(sum(r.length for r in got) / 64) + 1
-    assert packing.pack_documents(empty, ranks).count() == 0
+    assert packing.pack_documents(empty, vocabulary).count() == 0
 
 
 def test_packed_sequences_follow_the_mixed_stream(spark, monkeypatch):
@@ -184,6 +186,7 @@ def test_language_of_held_out_texts(spark, docs, empty):
     for r in got.values():
         assert (r.lang_pred == "und") == (not re.search(r"[^\W\d_]", r.text or "")) and 0 <= r.score <= 1
     assert learn_languages(empty).predict("word") == ("und", 0.0)
+    assert all(model.predict(x)[0] == "und" for x in ("½", "²", "Ⅷ", "_1"))
 
 
 def test_texts_in_unlearned_languages_are_rejected(spark):

@@ -53,3 +53,13 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert [json.loads(r.json)["content"] for r in got if r.error == "no call"] == ["lost"]
     assert format_tool_chats(messages, schemas).count() == 11
     assert format_tool_chats(messages.limit(0), schemas).count() == 0
+
+
+def test_equally_near_vectors_go_by_id(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 150)
+    vector = np.array([0.3, -1.7, 2.2, 0.1])
+    rows = [(i, (vector * (1 + i * 0.37)).tolist()) for i in range(400)] + [(i, [1.0, float(i), 0.0, 1.0]) for i in range(400, 500)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(vectors, vectors.where("vec_id in (0, 350)"), 5).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [
+        (q, i + 1, x) for q, ids in ((0, [1, 2, 3, 4, 5]), (350, [0, 1, 2, 3, 4])) for i, x in enumerate(ids)]

@@ -17,6 +17,8 @@ QUERY_BLOCK = 1_000
 LINKS = 16
 BUILD_WIDTH = 80
 SEARCH_WIDTH = 120
+# Similarities that agree to so many decimals are equal but for rounding.
+SAME = 13
 
 
 class SmallWorldGraph:
@@ -127,10 +129,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    """One row per shard: its distinct vectors, their ids and the graph."""
+    """One row per shard: a vector for each direction, the ids and the graph."""
     shard = shard.sort_values("id", kind="stable")
     vectors = np.stack(shard["vector"].to_numpy()).astype(np.float64)
-    distinct, node = np.unique(vectors, axis=0, return_inverse=True)
+    # Multiples of a vector are equally near, so they are one node too.
+    _, first, node = np.unique(np.round(_unit(vectors), 12), axis=0, return_index=True, return_inverse=True)
+    distinct = vectors[first]
     shuffled = np.random.default_rng(11).permutation(len(distinct))
     distinct, node = distinct[shuffled], np.argsort(shuffled)[node.ravel()]
     order = np.argsort(node, kind="stable")
@@ -156,10 +160,10 @@ def _search(k: int, width: int):
                 for query_id, query in zip(row.query_ids, row.queries):
                     query = _unit(np.asarray(query, dtype=np.float64)[None])[0]
                     nodes = np.array(graph.nearest(query.astype(np.float32), width))
-                    # Of equal vectors the smallest ids come first; one may be the query's own.
-                    found = [(-float(s), int(i)) for n, s in zip(nodes, unit[nodes] @ query)
+                    # Of a node's vectors the smallest ids come first; one may be the query's own.
+                    found = [(-round(float(s), SAME), int(i), float(s)) for n, s in zip(nodes, unit[nodes] @ query)
                              for i in ids[ends[n]:min(ends[n + 1], ends[n] + k + 1)] if i != query_id]
-                    out += [(query_id, i, -s) for s, i in heapq.nsmallest(k, found)]
+                    out += [(query_id, i, s) for _, i, s in heapq.nsmallest(k, found)]
                 yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype(
                     {"query_id": "int64", "vec_id": "int64", "score": "float64"})
     return run
@@ -171,7 +175,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
 
     Every vector is indexed: rows are hashed into shards of about SHARD_ROWS,
     each with a graph of its own, and every block of queries is searched in
-    every shard.  Equal vectors of a shard are one node.  Similarities are
+    every shard.  Vectors of a shard with the same direction are one node.  Similarities are
     worked out again in double precision before the shards' results are merged.
 
     Returns (query_id, rank, vec_id, score), ties going to the smaller id; a
@@ -199,6 +203,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
              .select("dims", F.col("q.id").alias("query_ids"), F.col("q.vector").alias("queries"),
                      F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")))
     found = asked.join(built, ["dims", "shard"]).mapInPandas(_search(k, width), "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", SAME)), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

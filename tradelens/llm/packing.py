@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import zlib
 from collections.abc import Iterator
 
@@ -12,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.llm.byte_tokens import ByteTokenizer, load_vocabulary
 from tradelens.llm.work import running_total, saved, slice_bits
 
 LENGTH = 1024
@@ -19,34 +19,25 @@ END_ID = 2
 PIECES_PER_GROUP = 100_000
 # Of a stream, stretches of so many sequences are packed at a time.
 STRETCH = 1000
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_pair_encoder(ranks: bytes):
-    """Encoder for a byte-level BPE vocabulary: lines of base64 token and rank."""
-    import tiktoken
-
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
-
-
-def _cut(ranks: bytes, length: int):
+def _cut(vocabulary: bytes, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_pair_encoder(ranks).encode_ordinary
+        tokenizer = ByteTokenizer(vocabulary)
         for batch in batches:
-            rows: list[tuple[int, int, int, int, int]] = []
-            for i, text in enumerate(batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), END_ID], dtype="<u4")
-                first = len(ids) % length or length
-                for piece, start in enumerate([0, *range(first, len(ids), length)]):
-                    part = ids[start:start + (length if piece else first)]
-                    rows.append((i, piece, start, len(part), zlib.crc32(part.tobytes())))
-            at, piece, start, size, crc = np.array(rows, dtype=np.int64).reshape(-1, 5).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at)), pa.array(piece.astype(np.int32)),
-                 *map(pa.array, (start, size, crc)), batch.column(2).take(pa.array(at))],
-                names=["id", "piece", "start", "length", "ids_crc32", "place"])
+            for first_row, found, bounds in tokenizer.encode(batch.column(1)):
+                rows: list[tuple[int, int, int, int, int]] = []
+                for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), first_row):
+                    ids = np.append(found[a:b], END_ID).astype("<u4")
+                    first = len(ids) % length or length
+                    for piece, start in enumerate([0, *range(first, len(ids), length)]):
+                        part = ids[start:start + (length if piece else first)]
+                        rows.append((i, piece, start, len(part), zlib.crc32(part.tobytes())))
+                at, piece, start, size, crc = np.array(rows, dtype=np.int64).reshape(-1, 5).T
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(at)), pa.array(piece.astype(np.int32)),
+                     *map(pa.array, (start, size, crc)), batch.column(2).take(pa.array(at))],
+                    names=["id", "piece", "start", "length", "ids_crc32", "place"])
     return run
 
 
@@ -113,11 +104,11 @@ def _packed_in_order(pieces: DataFrame, length: int, columns: str) -> DataFrame:
             .groupBy("part").applyInPandas(_pack_stretch(length), columns + ", sequence_id long, offset long"))
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, length: int = LENGTH, id_col: str = "doc_id",
+def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = LENGTH, id_col: str = "doc_id",
                    text_col: str = "text", place: Column | None = None) -> DataFrame:
     """Tokenise every row of ``docs`` and pack it into sequences of ``length`` tokens.
 
-    ``ranks_path`` names the vocabulary's rank file, readable by Spark.  Each
+    ``vocabulary_path`` names a byte-level BPE vocabulary in JSON, readable by Spark.  Each
     document ends with the id 2.  Longer ones are cut into full pieces, which
     fill a sequence each, after a shorter first one; the shorter pieces are
     packed in groups of about PIECES_PER_GROUP, a task each.
@@ -130,13 +121,12 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = LENGTH, id_co
     piece.  A null or empty text is one piece, the end id.  Repeated rows and
     rows without an id are packed like any other.
     """
-    spark = docs.sparkSession
-    ranks = bytes(spark.read.format("binaryFile").load(ranks_path).select("content").first()[0])
+    vocabulary = load_vocabulary(docs.sparkSession, vocabulary_path)
     columns = "id long, piece int, start long, length long, ids_crc32 long"
     at = F.lit(0) if place is None else place
     pieces = saved(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                                at.cast("long").alias("place"))
-                   .mapInArrow(_cut(ranks, length), columns + ", place long"), "pieces")
+                   .mapInArrow(_cut(vocabulary, length), columns + ", place long"), "pieces")
     if place is not None:
         return _packed_in_order(pieces, length, columns).withColumnRenamed("id", id_col)
     pieces = pieces.drop("place")

@@ -25,8 +25,8 @@ from tradelens.sources.tables import read_table
 
 
 def vocabulary_path() -> str:
-    """Rank file of the byte-level BPE vocabulary in the tokenizer folder."""
-    return f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    """The byte-level BPE vocabulary in the tokenizer folder."""
+    return f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +90,7 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place and checksum of every document in a fresh set of binary record files."""
-    return write_token_records(read_table(spark, data_dir, "documents"),
-                               f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", new_work_dir(spark, "token-records"))
+    return write_token_records(read_table(spark, data_dir, "documents"), vocabulary_path(), new_work_dir(spark, "token-records"))
 
 
 def phrase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
