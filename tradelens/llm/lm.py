@@ -136,8 +136,16 @@ def training_windows(symbols: np.ndarray, ends: np.ndarray, turn: int) -> np.nda
     return np.where(at < np.repeat(ends[1:], windows)[own][:, None], symbols[np.minimum(at, len(symbols) - 1)], PADDING)
 
 
+def saved_symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of texts that were saved as 16-bit numbers, and their bounds."""
+    column = column.cast(pa.large_binary())
+    bounds = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)[bounds[0]:bounds[-1]]
+    return data.view("<u2").astype(np.int64), (bounds - bounds[0]) // 2
+
+
 def train_recurrent(texts: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
-    """Gated recurrent model of the texts' symbols.
+    """Gated recurrent model of the texts' saved ``symbols``.
 
     In each round every task trains a copy on windows of its own texts, by
     backpropagation within the window, and the copies are averaged in steps of
@@ -146,24 +154,20 @@ def train_recurrent(texts: DataFrame, vocabulary: Vocabulary) -> dict[str, np.nd
     spark = texts.sparkSession
     parameters = new_parameters(_symbol_counts(vocabulary))
     for turn in range(ROUNDS):
-        shared = spark.sparkContext.broadcast((tuple(vocabulary), parameters))
+        shared = spark.sparkContext.broadcast(parameters)
 
         def run(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
             from pyspark import TaskContext
 
-            known, start = shared.value
-            known, trainer = Vocabulary(*known), Trainer(start, RATE / (turn + 1))
+            trainer = Trainer(shared.value, RATE / (turn + 1))
             waiting: list[np.ndarray] = []
             for batch in batches:
-                for _, data, bounds in text_slices(batch.column("text")):
-                    *_, symbols, first = known.read(data, bounds)
-                    symbols, ends = known.sequences(symbols, first)
-                    waiting.append(training_windows(symbols, ends, turn))
-                    ready = np.concatenate(waiting)
-                    full = len(ready) // TEXTS_PER_STEP * TEXTS_PER_STEP
-                    for i in range(0, full, TEXTS_PER_STEP):
-                        trainer.learn(ready[i:i + TEXTS_PER_STEP].T, END)
-                    waiting = [ready[full:]]
+                waiting.append(training_windows(*saved_symbols(batch.column("symbols")), turn))
+                ready = np.concatenate(waiting)
+                full = len(ready) // TEXTS_PER_STEP * TEXTS_PER_STEP
+                for i in range(0, full, TEXTS_PER_STEP):
+                    trainer.learn(ready[i:i + TEXTS_PER_STEP].T, END)
+                waiting = [ready[full:]]
             rest = np.concatenate(waiting) if waiting else np.zeros((0, WINDOW), np.int64)
             if len(rest):
                 trainer.learn(rest.T, END)
@@ -202,12 +206,11 @@ def score_documents(docs: DataFrame, learn: Column, text_col: str = "text") -> D
     counts = saved(texts.mapInArrow(_count_words, "word long, shape long, n long")
                    .groupBy("word", "shape").agg(F.sum("n").alias("n")), "word-counts")
     vocabulary = _vocabulary(counts, texts.count())
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), train_recurrent(texts, vocabulary)))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per text, and one for each of its words that isn't held."""
-        known, parameters = shared.value
-        known = Vocabulary(*known)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per text, with its symbols, and one for each of its words that isn't held."""
+        known = Vocabulary(*shared.value)
         for batch in batches:
             symbols, lengths, sums = [], [], []
             for at, data, bounds in text_slices(batch.column("text")):
@@ -220,28 +223,42 @@ def score_documents(docs: DataFrame, learn: Column, text_col: str = "text") -> D
                 score = np.bincount(row[inner], known.within_shape(counts[inner], shapes[inner]), n).astype(np.float64)
                 sums.append((base, score, np.bincount(row[~rare], minlength=n) + (known.ends > 0)))
                 sequence, ends = known.sequences(own, first)
-                symbols.append(sequence), lengths.append(np.diff(ends))
+                sequence = sequence.astype("<u2")
+                symbols += [sequence[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+                lengths.append(np.diff(ends))
                 number = batch.column("number").slice(at, n).take(pa.array(row[rare]))
                 yield pa.RecordBatch.from_arrays(
-                    [number, pa.nulls(len(number), batch.column("row").type), pa.array(hashes[rare]), pa.array(shapes[rare]),
-                     *[pa.nulls(len(number), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]], names=names)
+                    [number, pa.nulls(len(number), batch.column("row").type), pa.nulls(len(number), pa.bool_()),
+                     pa.array(hashes[rare]), pa.array(shapes[rare]),
+                     *[pa.nulls(len(number), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary())]],
+                    names=names)
             if not symbols:
                 continue
             base, score, seen = map(np.concatenate, zip(*sums))
             lengths = np.concatenate(lengths)
-            score += log_likelihood(parameters, np.concatenate(symbols), np.append(0, np.cumsum(lengths)), END) / np.log(10)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("number"), batch.column("row"), pa.nulls(len(lengths), pa.int64()), pa.nulls(len(lengths), pa.int64()),
-                 *map(pa.array, (lengths, seen, base, score))], names=names)
+                [*(batch.column(c) for c in names[:3]), pa.nulls(len(lengths), pa.int64()), pa.nulls(len(lengths), pa.int64()),
+                 *map(pa.array, (lengths, seen, base, score)), pa.array(symbols, pa.binary())], names=names)
 
-    names = ["number", "row", "word", "shape", "n_tokens", "n_known", "base_score", "score"]
-    rows = rows.withColumn("number", F.monotonically_increasing_id()).select("number", "row", "text")
+    names = ["number", "row", "learn", "word", "shape", "n_tokens", "n_known", "base_score", "score", "symbols"]
+    rows = rows.withColumn("number", F.monotonically_increasing_id()).select("number", "row", "learn", "text")
     zero = F.lit(0).cast("long")
-    schema = rows.select("number", "row", zero.alias("word"), zero.alias("shape"), zero.alias("n_tokens"), zero.alias("n_known"),
-                         F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score")).schema
+    schema = rows.select("number", "row", "learn", zero.alias("word"), zero.alias("shape"), zero.alias("n_tokens"), zero.alias("n_known"),
+                         F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"), F.lit(b"").alias("symbols")).schema
     for field in schema:
         field.nullable = True
-    found = saved(rows.mapInArrow(run, schema), "text-scores")
+    found = saved(rows.mapInArrow(read, schema), "text-scores")
+    texts = found.where("word is null").select("number", "row", "learn", "n_tokens", "n_known", "base_score", "score", "symbols")
+    trained = docs.sparkSession.sparkContext.broadcast(train_recurrent(texts.where("learn").select("symbols"), vocabulary))
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the recurrent model's log probability to ``score``."""
+        for batch in batches:
+            score = batch.column("score").to_numpy() + log_likelihood(
+                trained.value, *saved_symbols(batch.column("symbols")), END) / np.log(10)
+            yield batch.drop_columns(["symbols", "score"]).append_column("score", pa.array(score))
+
+    texts = texts.mapInArrow(follow, texts.drop("symbols", "score").withColumn("score", F.lit(0.0)).schema)
     others = found.where("word is not null").groupBy("number", "word", "shape").agg(F.count("*").alias("times"))
     count = F.coalesce("n", F.lit(0))
     per_shape = F.array(*[F.lit(float(t + 0.1 * (d + 1))) for t, d in zip(vocabulary.shape_tokens, vocabulary.shape_distinct)])
@@ -250,7 +267,7 @@ def score_documents(docs: DataFrame, learn: Column, text_col: str = "text") -> D
         F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(F.col("times") * F.log10((count + 0.1) / F.lit(whole))).alias("more_base"),
         F.sum(F.col("times") * F.log10((count + 0.1) / F.get(per_shape, F.col("shape").cast("int")))).alias("more_score")))
-    return found.where("word is null").join(others, "number", "left").select(
+    return texts.join(others, "number", "left").select(
         "row", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
