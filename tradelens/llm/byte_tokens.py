@@ -7,6 +7,7 @@ space before it.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -17,10 +18,10 @@ from pyspark.sql import SparkSession
 
 from tradelens.llm.words import BYTE_VALUES, text_slices, word_hashes
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 WORDS_AT_ONCE = 5_000
 # Ids of so many words are kept from batch to batch.
-HELD_WORDS = 500_000
+HELD_WORDS = 400_000
 SPACE = 32
 # Bytes that begin a character which is certainly not white space.
 _SOLID = np.zeros(256, dtype=bool)
@@ -40,6 +41,8 @@ class ByteTokenizer:
     """The ``tokenizers`` library, a batch of texts at a time."""
 
     def __init__(self, vocabulary: bytes):
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())

@@ -27,7 +27,7 @@ from tradelens.llm.byte_tokens import ByteTokenizer, load_vocabulary
 
 END_ID = 0
 # Files are read whole, so they are closed after so many blocks.
-BLOCKS_PER_FILE = 4
+BLOCKS_PER_FILE = 24
 NO_ID = -(1 << 63)
 CHECKED_AT_ONCE = 4_000_000
 _HEADER = "<QI"
