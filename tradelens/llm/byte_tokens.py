@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -109,3 +110,9 @@ class ByteTokenizer:
             begin, length = begin[which], length[which]
             upto = np.append(0, np.cumsum(length))
             yield row, self.ids[np.arange(upto[-1]) + np.repeat(begin - upto[:-1], length)], upto[np.searchsorted(starts, bounds)]
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(vocabulary: bytes) -> ByteTokenizer:
+    """The tokenizer of this Python process, which keeps its words from task to task."""
+    return ByteTokenizer(vocabulary)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.byte_tokens import ByteTokenizer, load_vocabulary
+from tradelens.llm.byte_tokens import load_vocabulary, shared_tokenizer
 from tradelens.llm.work import running_total, saved, slice_bits
 
 LENGTH = 1024
@@ -23,7 +23,7 @@ STRETCH = 1000
 
 def _cut(vocabulary: bytes, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteTokenizer(vocabulary)
+        tokenizer = shared_tokenizer(vocabulary)
         for batch in batches:
             for first_row, found, bounds in tokenizer.encode(batch.column(1)):
                 rows: list[tuple[int, int, int, int, int]] = []

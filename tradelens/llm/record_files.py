@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.llm.byte_tokens import ByteTokenizer, load_vocabulary
+from tradelens.llm.byte_tokens import load_vocabulary, shared_tokenizer
 
 END_ID = 0
 # Files are read whole, so they are closed after so many blocks.
@@ -110,7 +110,7 @@ EMPTY_RECORD = struct.pack(_HEADER, 0, int(masked_checksums([bytes(8)])[0])) + s
 
 def _blocks(vocabulary: bytes, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteTokenizer(vocabulary)
+        tokenizer = shared_tokenizer(vocabulary)
         end = np.array([end_id], f"<u{tokenizer.width}").tobytes()
         for batch in batches:
             names = batch.column(0).fill_null(NO_ID).to_numpy()
@@ -185,7 +185,7 @@ def write_token_records(docs: DataFrame, vocabulary_path: str, location: str, id
      .option("lineSep", EMPTY_RECORD.decode("latin-1")).option("maxRecordsPerFile", BLOCKS_PER_FILE)
      .option("compression", "none").text(f"{location}/records"))
     (_files(spark, location).mapInArrow(
-        _described(ByteTokenizer(vocabulary).width),
+        _described(shared_tokenizer(vocabulary).width),
         "id long, file string, offset long, before long, n_tokens long, ids_crc32 long")
      .withColumnRenamed("id", id_col).write.parquet(f"{location}/index"))
     return record_index(spark, location)
