@@ -74,6 +74,18 @@ def test_near_duplicates_equal_brute_force(docs, monkeypatch, size, percent, chu
         assert kept.columns == docs.columns
 
 
+def test_shared_passages_do_not_tie_unlike_documents(spark):
+    passages = [" ".join(f"p{k}-{i}" for i in range(60)) for k in range(6)]
+    rows = []
+    for k in range(40):
+        own = " ".join(f"w{k}-{i}" for i in range(200))
+        text = f"{passages[k % 6]} {own} {passages[(k + 1) % 6]}"
+        rows += [(k, text)] + [(100 + k, text + " more")] * (1 + k % 2) * (k < 10)
+    docs = spark.createDataFrame(rows, "id long, text string")
+    blocks = ngram_join._blocks_by_rarest(docs, 5, 80).collect()
+    assert sorted(map(tuple, blocks)) == sorted((i, i % 100) for i in [*range(10), *range(100, 110)])
+
+
 def test_repeated_rows_keep_their_links(spark):
     rows = []
     for k, size in enumerate((12, 25, 50, 100, 200)):

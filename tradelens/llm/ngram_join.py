@@ -16,8 +16,11 @@ overlap by ``percent`` per cent of their union or more.
    sets can't lift any document to the overlap it needs.
 3. Linked documents are merged into classes named after their smallest id.
 
-A block too large for one task is cut into chunks, and each pair of chunks is
-a task.  Copies with the same set are joined as one.
+Chains of passages that many documents share can tie unlike documents into one
+large block.  A block too large for one task is therefore formed anew by whole
+shingles: linked sets share one among the rarest of each.  If it is still too
+large, it is cut into chunks, and each pair of chunks is a task.  Copies with
+the same set are joined as one.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.llm.phrases import _Filter
 from tradelens.llm.words import mix, shingle_sets, text_slices
 from tradelens.llm.work import connected, saved
 
@@ -285,6 +289,64 @@ def _shingles(words: int):
     return run
 
 
+def _shingle_counts(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, bounds in text_slices(batch.column(1)):
+                found, n = np.unique(shingle_sets(data, bounds, words)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "df"])
+    return run
+
+
+def _shared_shingles(words: int, percent: int, shared: _Filter):
+    """Rows (id, print, n, hash): the shingles in ``shared`` of each set of n
+    that has enough of them to be linked.  ``print`` tells sets of one id apart."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, bounds in text_slices(batch.column(1)):
+                sets, ends = shingle_sets(data, bounds, words)
+                n = np.diff(ends)
+                sums = np.append(np.zeros(1, _U), np.cumsum(mix(sets)))
+                own, keep = np.repeat(np.arange(len(n)), n), shared.has(sets)
+                keep &= (np.bincount(own[keep], minlength=len(n)) >= -(-n * percent // 100))[own]
+                own = own[keep]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(n)).take(pa.array(own)),
+                     pa.array((sums[ends[1:]] - sums[ends[:-1]])[own].view(np.int64)), pa.array(n[own]),
+                     pa.array(sets[keep].view(np.int64))], names=["id", "print", "n", "hash"])
+    return run
+
+
+def _blocks_by_rarest(text: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, block) for the documents (id, text) that may be linked to another.
+
+    With all sets in one order of shingles, rarest first, two linked sets share
+    one before either has only as many left as a link needs.  Shingles of a
+    single set come first and can't be shared, so most sets are out at once.
+    """
+    counts = saved(text.mapInArrow(_shingle_counts(words), "hash long, df long")
+                   .groupBy("hash").agg(F.sum("df").alias("df")).where("df > 1"), "shared-shingles")
+    shared = _Filter(counts, counts.count())
+    rarest = (text.mapInArrow(_shared_shingles(words, percent, shared), "id long, print long, n long, hash long")
+              .join(counts, "hash").groupBy("id", "print", "n")
+              .agg(F.array_sort(F.collect_set(F.struct("df", "hash"))).alias("found"))
+              .withColumn("first", F.size("found") + 1 - F.ceil(F.col("n") * percent / 100).cast("int"))
+              .where("first > 0").select("id", F.explode(F.slice("found", 1, F.col("first"))["hash"]).alias("hash")))
+    rarest = saved(rarest, "rarest-shingles")
+    lowest = rarest.groupBy("hash").agg(F.min("id").alias("low"))
+    classes = connected(rarest.join(lowest, "hash").select(F.col("id").alias("a"), F.col("low").alias("b")))
+    ids = rarest.select("id").distinct()
+    return ids.join(classes, ids["id"] == classes["node"], "left").select(
+        "id", F.coalesce("component", "id").alias("block"))
+
+
+def _in_chunks(members: DataFrame) -> DataFrame:
+    """Members of blocks of two or more, dealt to as many chunks as the block's size asks for."""
+    sizes = (members.groupBy("block").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+             .where("n > 1").select("block", F.ceil(F.col("total") / CHUNK_SHINGLES).alias("chunks")))
+    return members.join(sizes, "block").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")))
+
+
 def ngram_jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        words: int = 4, percent: int = 85) -> DataFrame:
     """Class of near-duplicate documents for every row of ``docs``.
@@ -318,10 +380,11 @@ def ngram_jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     members = (same.select(F.col("first_id").alias("id"), "copies", "n_shingles")
                .groupBy("id").agg(F.max("copies").alias("copies"), F.max("n_shingles").alias("n_shingles"))
                .join(blocks, "id"))
-    sizes = (members.groupBy("block").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
-             .where("n > 1").select("block", F.ceil(F.col("total") / CHUNK_SHINGLES).alias("chunks")))
-    members = saved(members.join(sizes, "block")
-                    .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks"))), "block-members")
+    members = saved(_in_chunks(members), "block-members")
+    large = members.where("chunks > 1").select("id", "copies", "n_shingles")
+    if not large.isEmpty():
+        blocks = _blocks_by_rarest(text.join(large, "id").select("id", "text"), words, percent)
+        members = saved(members.where("chunks = 1").unionByName(_in_chunks(large.join(blocks, "id"))), "block-members")
     others = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
     cells = (text.join(members, "id").select("id", "block", "copies", "chunk", "chunks", "text")
              .mapInArrow(_shingles(words), "id long, block long, copies long, chunk long, chunks long, shingles binary")
