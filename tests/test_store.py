@@ -11,6 +11,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck_connection
 from tradelens.operators import store as st
 from tradelens.plans import store
+from tradelens.sources import tables
 
 CASES = [
     (store.load_export_store, store.EXPORT_TABLE_ROWS_SQL),
@@ -108,3 +109,15 @@ def test_bucket_count_stays_with_a_table(spark, tmp_out):
                           lambda old, new: old.join(new, "id", "left_anti").unionByName(new), "id long, n int", buckets=9)
     got = versioned.read_current(spark, tmp_out + "/t", "id long, n int").collect()
     assert sorted(map(tuple, got)) == [(i, 1 if i < 50 else 2) for i in range(150)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_repaired_table_is_found_whole(spark, tmp_out, folder):
+    d, out = os.path.join(data_root(), folder), f"{tmp_out}/repaired"
+    got = store.repair_export_store(spark, d, out)
+    assert_same_rows(got, duck_connection(d), store.REPAIRED_STORE_SQL)
+    table = spark.read.parquet(f"{out}/table")
+    assert spark.read.parquet(f"{out}/quarantine").count() + table.count() == tables.export_store(spark, d).count()
+    assert st.read_groups(table).count() == table.count() > 0
+    again = st.renumber(table.select("row_key", "info", "written_at"))
+    assert again.where("row_key <> old_key").isEmpty() and again.count() == table.count()

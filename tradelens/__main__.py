@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tradelens.plans import analytics, compare, pairs, records, reports, store
+from tradelens.plans import analytics, compare, fallback, pairs, records, reports, store
 from tradelens.session import build_session
 
 JOBS = {
@@ -23,6 +23,8 @@ JOBS = {
     "match_validated_expanded": pairs.match_validated_expanded,
     "match_deduplicated": pairs.match_deduplicated,
     "match_stored": pairs.match_stored,
+    "match_nearest_year": fallback.match_nearest_year,
+    "match_code_level": fallback.match_code_level,
     "filter_years": pairs.filter_years,
     "validated_expanded_report": pairs.validated_expanded_report,
     "compare_join_strategies": compare.compare_join_strategies,
@@ -64,6 +66,7 @@ JOBS = {
     "scan_directory_cells": store.scan_directory_cells,
     "audit_export_store": store.audit_export_store,
     "reconcile_export_store": store.reconcile_export_store,
+    "repair_export_store": store.repair_export_store,
     "write_export_manifest": store.write_export_manifest,
     "approx_distinct_partners": analytics.approx_distinct_partners,
     "approx_top_countries": analytics.approx_top_countries,

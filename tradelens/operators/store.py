@@ -163,6 +163,25 @@ def read_groups(store: DataFrame) -> DataFrame:
                     "flow", "country", "weight"))
 
 
+def usable() -> Column:
+    """Complete exports whose key begins with a code and a year."""
+    flow = F.coalesce(F.col("info.flow") == "Export", F.lit(False))
+    keyed = F.col("row_key").rlike(r"^[^-]+-[0-9]+(-|\z)") & key_part(1).try_cast("int").isNotNull()
+    return flow & complete() & keyed
+
+
+def renumber(store: DataFrame) -> DataFrame:
+    """The usable rows under new keys ``code-year-n``, n without gaps from 0,
+    heaviest first; ``old_key`` is the key before."""
+    rows = store.filter(usable()).select(
+        F.col("row_key").alias("old_key"), key_part(0).alias("comm_code"), key_part(1).try_cast("int").alias("year"),
+        "info", "written_at")
+    order = [F.col("info.weight").desc(), F.col("info.country").asc(), F.col("written_at").asc(), F.col("old_key").asc()]
+    return (number_within_groups(rows, KEY, order, "seq", start=0)
+            .withColumn("row_key", F.concat_ws("-", "comm_code", F.col("year").cast("string"), F.col("seq").cast("string")))
+            .select("row_key", "info", "written_at", "old_key", *KEY, F.col("seq").cast("int").alias("seq")))
+
+
 def audit(store: DataFrame) -> DataFrame:
     """Per (code, year) text pair: rows, incomplete rows, non-export rows,
     malformed keys and suffix gaps, all in one partial aggregate."""
