@@ -250,6 +250,14 @@ def test_quality_counts_and_verdict(docs, empty):
     assert good_documents(docs).columns == docs.columns and good_documents(empty).count() == 0
 
 
+def test_quality_filter_reads_counts_instead_of_repeating_them(docs):
+    stats = text_statistics(docs)
+    kept = judge_quality(stats, {}).where("kept")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("regexp" in line for line in filters)
+
+
 def test_quality_of_texts_in_other_scripts(spark):
     russian = " ".join(f"слово{i} и дом{i * 7 % 50} на улице{i % 9}" for i in range(60))
     rows = [(1, russian, "ru"), (2, russian + " конец", None), *((i, PROSE + f" {i}", "en") for i in range(3, 9))]
