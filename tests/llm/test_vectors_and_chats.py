@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tradelens.llm import neighbours
 from tradelens.llm.chat import format_tool_chats
+from tradelens.plans.compare import planned_text
 
 
 def test_neighbours_reach_recall(spark, monkeypatch):
@@ -32,6 +34,12 @@ def test_neighbours_reach_recall(spark, monkeypatch):
     assert neighbours.nearest_neighbours(none, none).count() == 0
 
 
+def test_queries_are_never_broadcast(spark):
+    vectors = spark.range(1, 200).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.col("id") / 7).alias("embedding"))
+    plan = planned_text(neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0")))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # A conversation made up for this test.
     schemas = {"find": {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}},

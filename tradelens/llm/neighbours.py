@@ -202,7 +202,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
              .agg(F.collect_list(F.struct("id", "vector")).alias("q"))
              .select("dims", F.col("q.id").alias("query_ids"), F.col("q.vector").alias("queries"),
                      F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")))
-    found = asked.join(built, ["dims", "shard"]).mapInPandas(_search(k, width), "query_id long, vec_id long, score double")
+    # Every query block is there once per shard, which size estimates don't see:
+    # merged, neither side is ever gathered on the driver to be broadcast.
+    found = asked.join(built.hint("merge"), ["dims", "shard"]).mapInPandas(_search(k, width), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", SAME)), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
