@@ -121,3 +121,16 @@ def test_repaired_table_is_found_whole(spark, tmp_out, folder):
     assert st.read_groups(table).count() == table.count() > 0
     again = st.renumber(table.select("row_key", "info", "written_at"))
     assert again.where("row_key <> old_key").isEmpty() and again.count() == table.count()
+
+
+def test_rows_of_one_key_are_written_by_several_tasks(spark, tmp_out):
+    from tradelens.streaming import versioned
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        versioned.apply_batch(spark, tmp_out + "/t", 0, spark.range(1000).select(F.lit(1).alias("k"), "id"), ["k"],
+                              lambda current, new: current.unionByName(new), "k int, id long", buckets=4)
+    finally:
+        spark.conf.unset(setting)
+    got = versioned.read_current(spark, tmp_out + "/t", "k int, id long")
+    assert got.count() == 1000 and len(got.inputFiles()) > 1
