@@ -32,7 +32,7 @@ from tradelens.llm.words import folded_values, mix, text_slices, word_hashes, wo
 from tradelens.llm.work import saved
 
 LONGEST = 5
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 1_000_000
 FILTER_BITS = 26
 NO_LANGUAGE = "und"
 _U = np.uint64
@@ -64,7 +64,8 @@ def _worded(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often neighbouring words stand together, a few million places at a time."""
+    """How often neighbouring words stand together, a million places at a time, which
+    bounds the memory of a task."""
     waiting: list[np.ndarray] = []
 
     def counted() -> pa.RecordBatch:
