@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.oracle import duck_connection
@@ -184,6 +185,20 @@ def test_recommendations_skip_known_commodities(spark, sf001):
     assert recs.groupBy("country").count().filter("count > 3").count() == 0
 
 
+def test_history_is_summed_up_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(country: str) -> str:
+        read.add(1)
+        return country
+
+    rows = [(f"C{i % 4}", f"{i % 7}", 2000 + i, 1.0) for i in range(24) if i % 4 or i % 7 < 5]
+    history = spark.createDataFrame(rows, "country string, comm_code string, year int, weight double")
+    recs = models.recommend_commodities(history.withColumn("country", F.udf(seen)("country")), k=3)
+    assert {r.country for r in recs.collect()} <= {"C0", "C1", "C2", "C3"}
+    assert read.value == len(rows)
+
+
 def test_recommendations_beat_chance_on_held_out_imports(spark, sf01):
     from pyspark.sql import Window
     from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Intermediate tables, group labels and row numbers shared by the corpus jobs."""
+"""Group labels and row numbers shared by the corpus jobs."""
 
 from __future__ import annotations
 
@@ -7,18 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.session import new_work_dir
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh table in the shared work folder and reread it.
-
-    Cuts the lineage: what follows survives lost executors without running
-    the steps before it again.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tradelens.session import saved
 
 
 def connected(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.session import checkpoint_root
+from tradelens.session import checkpoint_root, saved
 
 
 def import_history(valid: DataFrame) -> DataFrame:
@@ -31,12 +31,13 @@ def recommend_commodities(history: DataFrame, k: int = 10, rank: int = 8,
     Preference strength is the number of years with imports; scores are
     ALS predictions.  Each country is asked for k plus the largest number of
     commodities any country already imports, so k new ones remain after the
-    known ones are removed.
+    known ones are removed.  The history is summed up once and saved, as every
+    step of the model reads it.
     """
     checkpoint_root(history.sparkSession)
-    known = (history.filter(F.col("comm_code").isNotNull())
-             .groupBy("country", "comm_code")
-             .agg(F.count_distinct("year").cast("float").alias("strength")))
+    known = saved(history.filter(F.col("comm_code").isNotNull())
+                  .groupBy("country", "comm_code")
+                  .agg(F.count_distinct("year").cast("float").alias("strength")), "import-history")
     c_idx = StringIndexer(inputCol="country", outputCol="user").fit(known)
     p_idx = StringIndexer(inputCol="comm_code", outputCol="item").fit(known)
     indexed = p_idx.transform(c_idx.transform(known))
