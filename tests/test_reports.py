@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck_connection
+from tradelens.operators import summaries
 from tradelens.plans import reports
 
 CASES = [
@@ -41,3 +42,15 @@ def test_first_pairs_equal_full_sort(spark, sf001, n):
             .collect())
     got = reports.take_first_pairs(spark, sf001, n).orderBy("rank").collect()
     assert [tuple(r)[1:] for r in got] == [tuple(r) for r in full]
+
+
+def test_partners_meet_once_per_commodity(spark):
+    schema = "comm_code string, year int, country string, weight double"
+    exporters = spark.createDataFrame([("a", y, c, 1.0) for c, years in (("X", (2001, 2002, 2003, 2005, 2005)), (None, (2001, 2009)))
+                                       for y in years] + [(None, 2001, "X", 1.0)], schema)
+    importers = spark.createDataFrame([("a", y, "M", 1.0) for y in (2009, 2005, 2003, 2002, 1990)] + [(None, 2001, "M", 1.0)], schema)
+    triples = summaries.pairing_triples(exporters, importers)
+    assert sorted((r.export_country or "", r.years) for r in triples.collect()) == [("", [2009]), ("X", [2002, 2003, 2005])]
+    assert [tuple(r) for r in summaries.partner_persistence(triples, 3).collect()] == [("a", "X", "M", 3, 2002, 2005, 2)]
+    new = summaries.new_partners_by_year(triples, 2002).collect()
+    assert sorted((r.year, r.first_seen) for r in new) == [(2005, False), (2009, True)]
