@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tests.oracle import assert_same_rows, duck_connection
 from tradelens.operators import partners as op
 from tradelens.operators.repair import group_medians
 from tradelens.plans import partners
+from tradelens.plans.compare import planned_text
 from tradelens.sources import tables
 
 CASES = [
@@ -88,3 +90,13 @@ def test_medians_of_groups_of_any_size(spark):
 def test_overlap_counts_repeated_rows_once(spark, sf001):
     rows = tables.trade_records(spark, sf001)
     assert op.commodity_overlap(rows.union(rows)).exceptAll(op.commodity_overlap(rows)).count() == 0
+
+
+def test_overlap_keeps_sums_per_two_countries_only(spark):
+    rows = records(spark, [record(i, c, "Export", "1", code, y) for i, (c, code, y) in enumerate(
+        [("Jutra", "010410", "2015"), ("Jutra", "010410", "2016"), ("Jutra", "020110", "2016"), ("Kesh", "010410", "2016"),
+         ("Kesh", "010410", "2017"), ("Kesh", "020110", "2016"), ("Lorn", "020110", "2014"), (None, "020110", "2016")])])
+    found = op.commodity_overlap(rows)
+    assert [tuple(r) for r in found.collect()] == [("Jutra", "Kesh", 2, 2, 0.5)]
+    keys = re.findall(r"keys=\[([^]]*)\]", planned_text(found))
+    assert keys and not any("country_a" in k and "comm_code" in k for k in keys)
