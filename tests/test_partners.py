@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck_connection
 from tradelens.operators import partners as op
-from tradelens.operators.repair import group_medians
+from tradelens.operators.repair import group_medians, repair_records
 from tradelens.plans import partners
 from tradelens.plans.compare import planned_text
 from tradelens.sources import tables
@@ -92,6 +92,19 @@ def test_overlap_counts_repeated_rows_once(spark, sf001):
     assert op.commodity_overlap(rows.union(rows)).exceptAll(op.commodity_overlap(rows)).count() == 0
 
 
+def test_records_are_restored_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(country: str) -> str:
+        read.add(1)
+        return country
+
+    rows = records(spark, [record(i, "Jutra", "Export", str(i)) for i in range(40)]).withColumn("trade_usd", F.lit("2"))
+    rows = rows.withColumn("country_or_area", F.udf(seen)("country_or_area"))
+    assert repair_records(rows).where("country = 'Jutra'").count() == 40
+    assert read.value == 40
+
+
 def test_overlap_keeps_sums_per_two_countries_only(spark):
     rows = records(spark, [record(i, c, "Export", "1", code, y) for i, (c, code, y) in enumerate(
         [("Jutra", "010410", "2015"), ("Jutra", "010410", "2016"), ("Jutra", "020110", "2016"), ("Kesh", "010410", "2016"),

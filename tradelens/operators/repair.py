@@ -9,6 +9,7 @@ from tradelens import KEY
 from tradelens.functions import parse_decimal
 from tradelens.operators.ordering import number_within_groups
 from tradelens.operators.records import DELIVERY_KEY
+from tradelens.session import saved
 
 CODE_DIGITS = 6
 FLOWS = ("Export", "Import", "Re-Export", "Re-Import")
@@ -21,12 +22,15 @@ def _bare(name: str) -> Column:
 
 
 def _restored(records: DataFrame) -> DataFrame:
-    code, year, flow = _bare("comm_code"), _bare("year"), F.lower(_bare("flow"))
+    # A generator's result is worked out once, however often it is used.
+    bare = F.struct(*[_bare(c).alias(c) for c in ("country_or_area", "comm_code", "year", "flow")])
+    records = records.select(*DELIVERY_KEY, F.explode(F.array(bare)).alias("bare"), "trade_usd", "weight_kg")
+    code, year, flow = F.col("bare.comm_code"), F.col("bare.year"), F.lower("bare.flow")
     label = F.lit(None).cast("string")
     for name in FLOWS:
         label = F.when(flow == name.lower(), F.lit(name)).otherwise(label)
     return records.select(
-        *DELIVERY_KEY, _bare("country_or_area").alias("country"),
+        *DELIVERY_KEY, F.col("bare.country_or_area").alias("country"),
         F.when(code.rlike(r"^[0-9]+\z") & (F.length(code) < CODE_DIGITS), F.lpad(code, CODE_DIGITS, "0"))
         .otherwise(code).alias("comm_code"),
         F.when(year.rlike(r"^[0-9]+(\.0)?\z"), F.regexp_replace(year, r"\.0\z", "").try_cast("int")).alias("year"),
@@ -51,9 +55,10 @@ def repair_records(records: DataFrame) -> DataFrame:
     Codes get lost leading zeros back, years lose a final '.0', flows their
     odd case, all texts the spaces around them; numbers that don't parse are null.  A
     weight that is missing or not above 0 is estimated from the trade value and the
-    median weight per dollar of the same commodity and year.
+    median weight per dollar of the same commodity and year.  Restored rows are
+    saved, since the medians read them several times.
     """
-    rows = _restored(records.dropDuplicates(list(DELIVERY_KEY)))
+    rows = saved(_restored(records.dropDuplicates(list(DELIVERY_KEY))), "restored-records")
     known = (F.col("weight_kg") > 0) & (F.col("trade_usd") > 0)
     ratios = (rows.where(known & F.col("comm_code").isNotNull() & F.col("year").isNotNull())
               .select(*KEY, (F.col("weight_kg") / F.col("trade_usd")).alias("ratio")))
