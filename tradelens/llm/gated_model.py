@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 STATE = 16
@@ -17,11 +15,6 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
-
-
 def _log_chance(x: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
     """Log softmax of one column per row.  States stay within -1 .. 1, so the
     scores are small enough to need no shift."""
@@ -45,21 +38,13 @@ def new_parameters(counts: np.ndarray) -> dict[str, np.ndarray]:
     return {k: v.astype(np.float32) for k, v in p.items()}
 
 
-def _step(p: dict[str, np.ndarray], x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Next state, and what the gradient needs."""
+def _step(p: dict[str, np.ndarray], x: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Next state."""
     given = p["inputs"][x]
     gates = _sigmoid(given[:, :2 * STATE] + h @ p["gates"])
     z, r = gates[:, :STATE], gates[:, STATE:]
     c = np.tanh(given[:, 2 * STATE:] + (r * h) @ p["candidate"])
-    return h + z * (c - h), z, r, c
-
-
-def _by_class(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(targets >> 5, kind="stable")
-    ends = np.searchsorted(targets[order] >> 5, np.arange(CLASSES + 1))
-    for k in range(CLASSES):
-        if ends[k] < ends[k + 1]:
-            yield k, order[ends[k]:ends[k + 1]]
+    return h + z * (c - h)
 
 
 def log_likelihood(p: dict[str, np.ndarray], symbols: np.ndarray, ends: np.ndarray, start: int) -> np.ndarray:
@@ -83,7 +68,7 @@ def log_likelihood(p: dict[str, np.ndarray], symbols: np.ndarray, ends: np.ndarr
         states, targets, rows = [], [], []
         for t in range(steps):
             live = int(np.searchsorted(-left, -t)) if t else n
-            new = _step(p, x[:live], h[:live])[0]
+            new = _step(p, x[:live], h[:live])
             h[:live] = new
             x = symbols[at[:live] + t]
             states.append(new), targets.append(x), rows.append(np.arange(live))
@@ -103,56 +88,78 @@ def log_likelihood(p: dict[str, np.ndarray], symbols: np.ndarray, ends: np.ndarr
     return out
 
 
+def _errors(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, float]:
+    """What softmax gives to each column too much, one being right per row, and
+    the loss.  As in ``_log_chance``, scores need no shift.  Changes ``x``."""
+    each = np.arange(len(x))
+    right = x[each, chosen]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    x /= total[:, None]
+    x[each, chosen] -= 1
+    return x, float((np.log(total) - right).sum())
+
+
 def gradients(p: dict[str, np.ndarray], symbols: np.ndarray, start: int) -> tuple[dict[str, np.ndarray], float]:
     """Gradients and mean loss over windows (steps x texts), each from a fresh
-    state.  Windows that end early are filled up with PADDING, which counts for nothing."""
+    state.  Windows that end early are filled up with PADDING, which counts for nothing.
+
+    Only what depends on the state before runs step by step; the rest is worked
+    out for all steps at once.
+    """
     steps, n = symbols.shape
-    h = np.zeros((n, STATE), np.float32)
-    past, states, inputs = [], [], np.vstack([np.full((1, n), start), np.maximum(symbols[:-1], 0)])
+    inputs = np.vstack([np.full((1, n), start), np.maximum(symbols[:-1], 0)])
+    given = p["inputs"][inputs]
+    states = np.zeros((steps + 1, n, STATE), np.float32)
+    gates, c = np.empty((steps, n, 2 * STATE), np.float32), np.empty((steps, n, STATE), np.float32)
     for t in range(steps):
-        new, z, r, c = _step(p, inputs[t], h)
-        past.append((h, z, r, c))
-        states.append(new)
-        h = new
+        h = states[t]
+        gates[t] = _sigmoid(given[t, :, :2 * STATE] + h @ p["gates"])
+        c[t] = np.tanh(given[t, :, 2 * STATE:] + (gates[t, :, STATE:] * h) @ p["candidate"])
+        states[t + 1] = h + gates[t, :, :STATE] * (c[t] - h)
+
     live = np.flatnonzero(symbols.ravel() != PADDING)
-    s, targets = np.concatenate(states)[live], symbols.ravel()[live]
+    targets = symbols.ravel()[live]
+    order = np.argsort((targets >> 5).astype(np.int16), kind="stable")
+    live, targets = live[order], targets[order]
+    s = states[1:].reshape(-1, STATE)[live]
     g = {k: np.zeros_like(v) for k, v in p.items()}
     scale = np.float32(1 / len(targets))
-    each = np.arange(len(targets))
-    classes = _log_softmax(s @ p["class_out"] + p["class_bias"])
-    loss = -classes[each, targets >> 5].sum()
-    wrong = np.exp(classes)
-    wrong[each, targets >> 5] -= 1
+    wrong, loss = _errors(s @ p["class_out"] + p["class_bias"], targets >> 5)
     wrong *= scale
     g["class_out"], g["class_bias"] = s.T @ wrong, wrong.sum(axis=0)
     ds = wrong @ p["class_out"].T
-    for k, own in _by_class(targets):
-        words = _log_softmax(s[own] @ p["word_out"][k] + p["word_bias"][k])
-        loss -= words[np.arange(len(own)), targets[own] & 31].sum()
-        wrong = np.exp(words)
-        wrong[np.arange(len(own)), targets[own] & 31] -= 1
-        wrong *= scale
-        g["word_out"][k], g["word_bias"][k] = s[own].T @ wrong, wrong.sum(axis=0)
-        ds[own] += wrong @ p["word_out"][k].T
+    cut = np.searchsorted(targets >> 5, np.arange(CLASSES + 1))
+    own = [(k, slice(cut[k], cut[k + 1])) for k in range(CLASSES) if cut[k] < cut[k + 1]]
+    for k, rows in own:
+        wrong[rows] = s[rows] @ p["word_out"][k] + p["word_bias"][k]
+    wrong, more = _errors(wrong, targets & 31)
+    wrong *= scale
+    for k, rows in own:
+        g["word_out"][k], g["word_bias"][k] = s[rows].T @ wrong[rows], wrong[rows].sum(axis=0)
+        ds[rows] += wrong[rows] @ p["word_out"][k].T
+
     whole = np.zeros((steps * n, STATE), np.float32)
     whole[live] = ds
     ds, dh = whole.reshape(steps, n, STATE), np.zeros((n, STATE), np.float32)
-    given = np.empty((steps, n, 3 * STATE), np.float32)
+    h, z, r = states[:-1], gates[..., :STATE], gates[..., STATE:]
+    to_candidate, to_z, to_r, stay = z * (1 - c * c), (c - h) * z * (1 - z), h * r * (1 - r), 1 - z
+    candidate, into_gates = np.ascontiguousarray(p["candidate"].T), np.ascontiguousarray(p["gates"].T)
     for t in range(steps - 1, -1, -1):
-        h, z, r, c = past[t]
-        dh = dh + ds[t]
-        dc = dh * z * (1 - c * c)
-        back = dc @ p["candidate"].T
-        gates = np.hstack([dh * (c - h) * z * (1 - z), back * h * r * (1 - r)])
-        g["candidate"] += (r * h).T @ dc
-        g["gates"] += h.T @ gates
-        given[t, :, :2 * STATE], given[t, :, 2 * STATE:] = gates, dc
-        dh = dh * (1 - z) + back * r + gates @ p["gates"].T
+        dh += ds[t]
+        dc = dh * to_candidate[t]
+        back = dc @ candidate
+        row = given[t]
+        row[:, :STATE], row[:, STATE:2 * STATE], row[:, 2 * STATE:] = dh * to_z[t], back * to_r[t], dc
+        dh = dh * stay[t] + back * r[t] + row[:, :2 * STATE] @ into_gates
+    given = given.reshape(-1, 3 * STATE)
+    g["candidate"] = (r * h).reshape(-1, STATE).T @ given[:, 2 * STATE:]
+    g["gates"] = h.reshape(-1, STATE).T @ given[:, :2 * STATE]
     flat = inputs.ravel()
-    order = np.argsort(flat, kind="stable")
+    order = np.argsort(flat.astype(np.int16), kind="stable")
     cut = np.flatnonzero(np.append(True, np.diff(flat[order]) > 0))
-    g["inputs"][flat[order][cut]] = np.add.reduceat(given.reshape(-1, 3 * STATE)[order], cut)
-    return g, float(loss / len(targets))
+    g["inputs"][flat[order][cut]] = np.add.reduceat(given[order], cut)
+    return g, (loss + more) / len(targets)
 
 
 class Trainer:
