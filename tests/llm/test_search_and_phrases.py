@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens.llm import phrases, ranking
+from tradelens.llm.phrases import _Filter
 
 # All texts are made up for these tests.
 WORDS = ["the", "Of", "red", "fox", "über", "runs", "a1", "jump's", "x", "日本", "blue", "sky"]
@@ -123,3 +126,13 @@ def test_scores_past_64_bits(spark, monkeypatch):
 def test_no_phrases(spark):
     for rows in ([], [(None, "en"), ("", None), ("a b", "en")]):
         assert phrases.collocations(spark.createDataFrame(rows, "text string, lang string")).count() == 0
+
+
+def test_a_filter_takes_little_more_memory_than_its_bits(spark):
+    hashes = spark.range(200_000).select(F.xxhash64("id").alias("hash"))
+    tracemalloc.start()
+    found = _Filter(hashes, 200_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * found.cells.nbytes
+    assert found.has(np.array([r.hash for r in hashes.limit(100).collect()]).astype(np.uint64)).all()

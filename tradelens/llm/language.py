@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,30 @@ _WORD = regex.compile(r"\p{L}+")
 
 
 class LanguageModel:
-    """Log frequencies of words and letter n-grams in each language."""
+    """Log frequencies of words and letter n-grams in each language.
+
+    They are worked out when the first text is judged, so a model that is only
+    sent on holds nothing but counts."""
 
     def __init__(self, languages: list[str], words: dict[str, list[int]], grams: dict[str, list[int]]):
         self.languages, self.counts = languages, (words, grams)
-        self.words = self._frequencies(words)
-        self.grams: list[dict[str, np.ndarray]] = []
-        for n in range(1, LONGEST_GRAM + 1):
-            self.grams.append(self._frequencies({g: c for g, c in grams.items() if len(g) == n}))
         self.seen: dict[str, np.ndarray] = {}
-        table = np.array(list(words.values()), dtype=np.float64).reshape(len(words), len(languages))
-        # Share of a language's words that it has more than once: what another text of it would find known.
-        self.usual = (table * (table > 1)).sum(axis=0) / np.maximum(table.sum(axis=0), 1)
+
+    @cached_property
+    def words(self) -> dict[str, np.ndarray]:
+        return self._frequencies(self.counts[0])
+
+    @cached_property
+    def grams(self) -> list[dict[str, np.ndarray]]:
+        return [self._frequencies({g: c for g, c in self.counts[1].items() if len(g) == n})
+                for n in range(1, LONGEST_GRAM + 1)]
+
+    @cached_property
+    def usual(self) -> np.ndarray:
+        """Share of a language's words that it has more than once: what another text of it would find known."""
+        words = self.counts[0]
+        table = np.array(list(words.values()), dtype=np.float64).reshape(len(words), len(self.languages))
+        return (table * (table > 1)).sum(axis=0) / np.maximum(table.sum(axis=0), 1)
 
     def _frequencies(self, counts: dict[str, list[int]]) -> dict[str, np.ndarray]:
         if not counts:

@@ -87,15 +87,18 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 class _Filter:
     """Set of hashes in at most 2 ^ FILTER_BITS bits.  It holds every hash that
-    was put in; the more there are, the more others it seems to hold."""
+    was put in; the more there are, the more others it seems to hold.
+
+    Its cells are fetched as Arrow columns, as a million rows of Python objects
+    would take many times the space of the filter."""
 
     def __init__(self, hashes: DataFrame, members: int):
         self.bits = min(FILTER_BITS, max(10, (16 * members).bit_length()))
         slot = F.col("hash").bitwiseAND(F.lit((1 << self.bits) - 1))
         rows = (hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("cell"))
-                .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toPandas())
+                .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow())
         self.cells = np.zeros(1 << (self.bits - 6), dtype=np.int64)
-        self.cells[rows["cell"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+        self.cells[rows["cell"].to_numpy()] = rows["bits"].to_numpy()
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         slot = (hashes & _U((1 << self.bits) - 1)).astype(np.int64)
