@@ -113,3 +113,12 @@ def test_overlap_keeps_sums_per_two_countries_only(spark):
     assert [tuple(r) for r in found.collect()] == [("Jutra", "Kesh", 2, 2, 0.5)]
     keys = re.findall(r"keys=\[([^]]*)\]", planned_text(found))
     assert keys and not any("country_a" in k and "comm_code" in k for k in keys)
+
+
+def test_recommendations_are_not_shuffled(spark):
+    old = [record(1, "Jutra", "Export", "5"), record(2, "Kesh", "Import", "7")]
+    before, after = (op.recommended_countries(records(spark, r)) for r in (old, [*old, record(3, "Lorn", "Import", "1")]))
+    for found in (op.pair_countries(*after, buckets=4), op.changed_recommendations(before, after)):
+        assert len(found.collect()) in (1, 2)
+        above_join, _ = planned_text(found).split("== Initial Plan ==")[0].split("SortMergeJoin", 1)
+        assert "Exchange" not in above_join
